@@ -1,0 +1,47 @@
+"""Monte Carlo estimate of pi: the hit-ratio operator over two seeded uniform columns.
+
+Points ``(x, y)`` are drawn uniformly in the square [-1, 1)^2 from each row key; the share that lands in
+the unit circle, times 4, estimates pi. The points are generated on the executors from ``spark.range``
+and reduced by one global aggregate, so the work spreads over the cluster whatever ``n`` is. A second
+form applies a user's row function and fold (:mod:`weft.operators.functional`) to the same points.
+"""
+
+from __future__ import annotations
+
+import operator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from weft.functions.columns import flag, uniform_range
+from weft.operators.functional import map_rows, reduce_rows
+from weft.operators.summary import hit_ratio
+
+
+def darts(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """``n`` seeded points ``(value, x, y)`` in the square [-1, 1)^2."""
+    keys = spark.range(n).toDF("value")
+    return keys.select("value", uniform_range("value", seed, "x", -1, 1).alias("x"), uniform_range("value", seed, "y", -1, 1).alias("y"))
+
+
+def in_circle(df: DataFrame) -> DataFrame:
+    return df.select((F.col("x") * F.col("x") + F.col("y") * F.col("y") <= 1).alias("hit"))
+
+
+def estimate_pi(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """``(hits, rows, ratio)`` with ``ratio = 4 * hits / rows``."""
+    points = darts(spark, n, seed)
+    return hit_ratio(points, F.col("x") * F.col("x") + F.col("y") * F.col("y") <= 1, 4.0)
+
+
+def estimate_pi_with_functions(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """The same estimate through a user row function (1 for a hit, else 0) and a user fold (addition)."""
+    points = darts(spark, n, seed)
+    hits = map_rows(points, lambda r: (1 if r["x"] * r["x"] + r["y"] * r["y"] <= 1 else 0,), "hit int")
+    return reduce_rows(hits, "hit", operator.add)
+
+
+def hit_flags(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """Each point's 0/1 hit flag, as a column expression."""
+    points = darts(spark, n, seed)
+    return points.select("value", flag(F.col("x") * F.col("x") + F.col("y") * F.col("y") <= 1).alias("hit"))

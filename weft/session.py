@@ -38,3 +38,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path under the checkpoint folder for one run's files."""
     return f"{checkpoint_root(spark)}/weft-{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Most new files a feed micro-batch takes, and the path count up to which Spark lists them on the driver.
+FEED_FILES_PER_TRIGGER = 10_000
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+def list_feed_batches_on_driver(spark: SparkSession, files: int = FEED_FILES_PER_TRIGGER) -> None:
+    """Let a file-feed micro-batch look up its new files on the driver.
+
+    A micro-batch of a file stream names its new files one by one. Above the listing threshold (32 paths
+    by default) Spark looks them up with a separate job of one task per file, which costs more than
+    reading tiny files. Raising the threshold to the per-trigger file cap keeps the lookup on the driver;
+    batch reads of directory trees above the cap still list in parallel.
+    """
+    if int(spark.conf.get(_LISTING_THRESHOLD, "32")) < files:
+        spark.conf.set(_LISTING_THRESHOLD, str(files))
