@@ -109,7 +109,7 @@ def conform(
     cleanly. Numbers held as text go through :func:`to_double` rules (``on_error`` applies); other casts
     are Spark's. An unknown source column fails here.
     """
-    schema = T._parse_datatype_string(target) if isinstance(target, str) else target
+    schema = T.StructType.fromDDL(target) if isinstance(target, str) else target
     missing = [f.name for f in schema.fields if f.name not in mapping]
     if missing:
         raise ValueError(f"no source given for target columns {missing}")
@@ -141,7 +141,7 @@ def typed_records(
     not fit its declared type fails (``on_error="raise"``) or becomes null (``"null"``).
     """
     check_on_error(on_error)
-    schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     require_columns(df, [f.name for f in schema.fields])
     unknown = set(required) - {f.name for f in schema.fields}
     if unknown:

@@ -30,7 +30,7 @@ def map_rows(
     values. With ``vectorized=True``, ``fn`` takes a pandas DataFrame batch and returns one with the
     output columns, which avoids a Python call per row.
     """
-    out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    out_schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = [f.name for f in out_schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
