@@ -122,3 +122,12 @@ def test_materialize_evaluates_unused_columns(spark):
     with pytest.raises(PySparkException):
         materialize(df)
     assert materialize(df.where("t = '1'")) == 1
+
+
+def test_read_lines_across_part_files(spark, scratch):
+    lines = spark.range(1, 5001).select(F.col("id").cast("int").alias("n"), F.format_string("v%d", "id").alias("value"))
+    lines.repartitionByRange(5, "n").sortWithinPartitions("n").select("value").write.text(f"{scratch}/parts")
+    got = read_lines(spark, f"{scratch}/parts", across_files=True).collect()
+    assert sorted((r["line_no"], r["value"]) for r in got) == [(i, f"v{i}") for i in range(1, 5001)]
+    per_file = read_lines(spark, f"{scratch}/parts").groupBy("file_name").agg(F.min("line_no")).collect()
+    assert {r[1] for r in per_file} == {1}

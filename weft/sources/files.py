@@ -76,12 +76,14 @@ def sequence(spark: SparkSession, n: int, start: int = 0, partitions: int | None
     return spark.range(start, start + n, 1, partitions).toDF("value")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(file_name, line_no, value)``, one row per line, ``line_no`` from 1 in each file.
-
-    Files are read in splits as usual, so a large file is spread over many tasks. A line's number is the
-    count of lines in earlier splits of its file plus its position in its own split. Only the small table
-    of per-split counts is grouped and windowed; the lines themselves never leave their task.
+def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
+    """Text files as ``(file_name, line_no, value)``, one row per line.
+
+    ``line_no`` counts from 1 in each file, or, with ``across_files``, through all files of ``path`` taken
+    in file-name order (a text written as several part files). Files are read in splits as usual, so a
+    large file is spread over many tasks. A line's number is the count of lines in earlier splits plus its
+    position in its own split. Only the small table of per-split counts is grouped and windowed; the lines
+    themselves never leave their task.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -91,7 +93,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "value",
     )
     splits = lines.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    if across_files:
+        earlier = Window.orderBy("_path", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = lines.join(splits.select("_path", "_split", "_offset", "_first"), ["_path", "_split"])
     return numbered.select(
