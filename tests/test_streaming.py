@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from weft.streaming.contacts import parse_contacts_once, read_parsed
+from weft.streaming.contacts import parse_contacts_once, read_good_contacts, read_quarantined
 from weft.streaming.lines import ingest_lines, read_sink
 from weft.streaming.synthetic import produce_batches, read_records
 from weft.synth.records import Generator, RecordSpec
@@ -53,14 +53,14 @@ def test_contacts_parse_and_quarantine(spark, scratch):
         "a,b,c,-3,123-45-6789", "a,b,c,42,123456789", "a,b,c,42", "a,b,c,42,123-45-6789,x", "a,b,c,042,123-45-6789",
     ]
     _drop(f"{scratch}/feed", "contact_9.txt", "\n".join(lines) + "\n")
-    parse_contacts_once(spark, f"{scratch}/feed", f"{scratch}/good", f"{scratch}/bad", f"{scratch}/ckpt")
-    good = sorted(tuple(r) for r in read_parsed(spark, f"{scratch}/good").collect())
+    parse_contacts_once(spark, f"{scratch}/feed", f"{scratch}/parsed", f"{scratch}/ckpt")
+    good = sorted(tuple(r) for r in read_good_contacts(spark, f"{scratch}/parsed").collect())
     assert good == [
         ("contact_9.txt", 1, "Ada", "", "Okafor", 42, "123-45-6789"),
         ("contact_9.txt", 2, "ADA", "Mé", "Núñez", 114, "000-00-0000"),
         ("contact_9.txt", 13, "a", "b", "c", 42, "123-45-6789"),
     ]
-    bad = read_parsed(spark, f"{scratch}/bad")
+    bad = read_quarantined(spark, f"{scratch}/parsed")
     assert bad.count() == len(lines) - 3 and bad.where(F.col("reason").isNull()).count() == 0
 
 

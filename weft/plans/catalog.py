@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weft.functions.dates import format_date, from_parts, normalize_mdy, to_parts
 from weft.operators.conform import typed_records

@@ -34,8 +34,6 @@ ESTIMATE_COLUMNS = [
 # The amplification used by the load-test modes.
 COPIES = 61
 
-MODES = ("noop", "full")
-
 # Midpoint of the two bounds as SQL text, each bound read as a number (text that is not a number is null).
 MIDPOINT_SQL_TEXT = (
     f"(try_cast(CASE WHEN trim({LOWER}) RLIKE '^[+-]?([0-9]+\\\\.?[0-9]*|\\\\.[0-9]+)([eE][+-]?[0-9]+)?$' "

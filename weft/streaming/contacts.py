@@ -1,9 +1,9 @@
 """Contact lines: parse ``fname,mname,lname,age,ssn`` into typed contacts and quarantine the rest.
 
-Parsing is one projection over the line stream. Each micro-batch is written twice from one read: good
-contacts to one folder and rejected lines, with the reason, to another. Both writes overwrite a folder
-named after the micro-batch id, so a batch replayed after a failure replaces its own output instead of
-adding to it, which keeps both outputs exactly-once across restarts.
+Parsing is one projection over the line stream. Every line is written once, to a Parquet file sink split
+by outcome: ``outcome=good`` holds the typed contacts, ``outcome=quarantined`` the lines that break the
+layout, with the reason. One read and one write per micro-batch; the sink's commit log makes the output
+exactly-once across restarts, and readers of one outcome read only its folder.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weft.streaming.lines import drain, read_line_stream
+from weft.streaming.lines import append_to_files, drain, read_line_stream
 
 CONTACT_FIELDS = ["fname", "mname", "lname", "age", "ssn"]
 MIN_AGE, MAX_AGE = 1, 114
@@ -52,53 +52,43 @@ def parse_contacts(lines: DataFrame) -> DataFrame:
     )
 
 
-def good_contacts(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *CONTACT_FIELDS)
+GOOD, QUARANTINED = "good", "quarantined"
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit(GOOD)).otherwise(F.lit(QUARANTINED)))
 
 
-def split_batch(good_path: str, bad_path: str):
-    """A ``foreachBatch`` function writing a micro-batch's good and quarantined lines."""
+def good_contacts(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *CONTACT_FIELDS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_contacts(batch).persist()
-        try:
-            good_contacts(parsed).write.mode("overwrite").parquet(f"{good_path}/batch={batch_id}")
-            quarantined(parsed).write.mode("overwrite").parquet(f"{bad_path}/batch={batch_id}")
-        finally:
-            parsed.unpersist()
 
-    return write
+def quarantined(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
 
 
 def parse_contact_stream(
     spark: SparkSession,
     folder: str,
-    good_path: str,
-    bad_path: str,
+    out_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start parsing the contact files that appear in ``folder`` into good and quarantined outputs."""
-    writer = (
-        read_line_stream(spark, folder)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(split_batch(good_path, bad_path))
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    """Start parsing the contact files that appear in ``folder`` into ``out_path``, split by outcome."""
+    parsed = with_outcome(parse_contacts(read_line_stream(spark, folder)))
+    return append_to_files(parsed, out_path, checkpoint, trigger, partition_by=["outcome"])
 
 
-def parse_contacts_once(spark: SparkSession, folder: str, good_path: str, bad_path: str, checkpoint: str) -> None:
+def parse_contacts_once(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> None:
     """Parse whatever contact files are new since the checkpoint, then stop."""
-    drain(parse_contact_stream(spark, folder, good_path, bad_path, checkpoint, {"availableNow": True}))
+    drain(parse_contact_stream(spark, folder, out_path, checkpoint, {"availableNow": True}))
+
 
+def read_good_contacts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The typed contacts parsed so far."""
+    return good_contacts(spark.read.parquet(out_path).where(F.col("outcome") == GOOD))
 
-def read_parsed(spark: SparkSession, path: str) -> DataFrame:
-    """All micro-batches written so far, without the batch folder column."""
-    return spark.read.parquet(path).drop("batch")
 
+def read_quarantined(spark: SparkSession, out_path: str) -> DataFrame:
+    """The lines set aside so far, with the reason."""
+    return quarantined(spark.read.parquet(out_path).where(F.col("outcome") == QUARANTINED))
