@@ -31,6 +31,7 @@ JOBS = [
     (estimates.bound_midpoints, estimates.BOUND_MIDPOINTS_SQL),
     (estimates.cast_bounds, estimates.CAST_BOUNDS_SQL),
     (estimates.rate_in_interval, estimates.RATE_IN_INTERVAL_SQL),
+    (estimates.rate_in_interval_by_function, estimates.RATE_IN_INTERVAL_SQL),
     (estimates.rate_in_interval_ratio, estimates.RATE_IN_INTERVAL_RATIO_SQL),
     (estimates.replicate_estimates, estimates.REPLICATED_ESTIMATES_SQL),
     (estimates.bound_arithmetic, estimates.BOUND_ARITHMETIC_SQL),
@@ -81,6 +82,12 @@ def test_strict_bounds_fail(spark, tables):
         estimates.cast_bounds(spark, tables, on_error="raise").collect()
 
 
+def test_partition_profile_covers_table(spark, tables):
+    profile = venues.flat_partition_profile(spark, tables)
+    assert profile.columns == ["partition", "rows"]
+    assert profile.agg({"rows": "sum"}).first()[0] == spark.read.parquet(f"{tables}/venues_flat.parquet").count()
+
+
 def test_delimited_export_reads_back(spark, tables):
     lines = people.exported_lines(spark, tables, max_records_per_file=100)
     authors = spark.read.parquet(f"{tables}/authors.parquet")

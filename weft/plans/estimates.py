@@ -13,12 +13,14 @@ Run from the command line to evaluate the amplified table in full and print its
 from __future__ import annotations
 
 import argparse
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.columns import flag, half_width, midpoint, to_double
+from weft.functions.columns import NUMBER_PATTERN, flag, half_width, midpoint, to_double
 from weft.operators.conform import cast_to_double, copy_columns, drop_columns, with_expression
+from weft.operators.functional import map_rows
 from weft.operators.summary import hit_ratio
 from weft.operators.unions import replicate, union_all
 from weft.plans.sql import to_double as sql_double
@@ -31,6 +33,9 @@ ESTIMATE_COLUMNS = [
     "year", "state", "county", "state_fips_code", "county_fips_code", "combined_fips_code", RATE, LOWER, UPPER,
 ]
 
+# A decimal number as text, the same rule as weft.functions.columns.to_double.
+NUMBER = re.compile(NUMBER_PATTERN)
+
 # The amplification used by the load-test modes.
 COPIES = 61
 
@@ -109,6 +114,26 @@ def rate_in_interval(spark: SparkSession, tables: str) -> DataFrame:
     return df.withColumn("in_interval", flag(pred))
 
 
+def _row_in_interval(row: dict) -> tuple:
+    """One estimate row to the same row plus its 0/1 in-interval flag, in plain Python."""
+
+    def number(text):
+        text = None if text is None else text.strip(" ")
+        if not text or NUMBER.fullmatch(text) is None:
+            return None
+        return float(text)
+
+    lo, rate, hi = number(row[LOWER]), number(row[RATE]), number(row[UPPER])
+    inside = lo is not None and rate is not None and hi is not None and lo <= rate <= hi
+    return tuple(row[c] for c in ESTIMATE_COLUMNS) + (1 if inside else 0,)
+
+
+def rate_in_interval_by_function(spark: SparkSession, tables: str) -> DataFrame:
+    """The in-interval flag computed by a user row function (Arrow batches into Python) instead of columns."""
+    schema = ", ".join(f"{c} string" for c in ESTIMATE_COLUMNS) + ", in_interval int"
+    return map_rows(read_table(spark, tables, "rate_estimates"), _row_in_interval, schema)
+
+
 def rate_in_interval_ratio(spark: SparkSession, tables: str, scale: float = 1.0) -> DataFrame:
     """How many rates lie within their bounds, out of all rows, and the scaled share."""
     df = read_table(spark, tables, "rate_estimates")

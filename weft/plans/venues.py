@@ -25,7 +25,7 @@ from weft.operators.conform import (
     rename_columns,
 )
 from weft.operators.functional import reduce_rows
-from weft.operators.summary import row_counts, total
+from weft.operators.summary import partition_profile, row_counts, total
 from weft.operators.unions import union_all, union_by_name
 from weft.plans.sql import to_double as sql_double
 from weft.sinks.files import write_table
@@ -177,6 +177,11 @@ def venue_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     return row_counts({"flat": read_table(spark, tables, "venues_flat"), "nested": read_table(spark, tables, "venues_nested")})
 
 
+def flat_partition_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows in each non-empty partition of the flat feed as it is scanned."""
+    return partition_profile(read_table(spark, tables, "venues_flat"))
+
+
 def total_seats(spark: SparkSession, tables: str) -> DataFrame:
     """Total seats over the nested feed, and its row count."""
     return total(read_table(spark, tables, "venues_nested"), F.col("fields.seats"))
