@@ -30,6 +30,11 @@ DATE_CASES = [
     ("soon", None),
     ("2019-03-14", None),
     ("n/a", None),
+    ("99999999/1/2020", None),
+    ("1/99999999/2020", None),
+    ("0/1/1", None),
+    ("12/31/9999", dt.date(9999, 12, 31)),
+    ("13/1/9999", None),
     (None, None),
 ]
 

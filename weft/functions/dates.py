@@ -12,6 +12,10 @@ from weft.functions.columns import _col, check_on_error
 # Struct that exposes a date the way a legacy calendar object does: years since 1900, zero-based month.
 PARTS_TYPE = "struct<year:int,month:int,date:int>"
 
+# Largest month and day parts that are rolled over; larger ones cannot land in years 1..9999.
+MAX_MONTH_PART = 12 * 10_000
+MAX_DAY_PART = 366 * 10_000
+
 # Month/day/year at the start of the text: three runs of digits separated by '/'.
 MDY_PATTERN = r"^([0-9]+)/([0-9]+)/([0-9]+)"
 
@@ -38,7 +42,8 @@ def normalize_mdy(c: Column | str, as_of: dt.date) -> Column:
     them is ignored. A year of exactly two digits ``yy`` is the year ending in ``yy`` within
     ``[as_of.year - 80, as_of.year + 19]``; any other year is literal. The result is January 1 of that year,
     plus ``month - 1`` months, plus ``day - 1`` days, so parts out of range roll over. Null or other text,
-    or a year outside 1..9999, gives null.
+    a year outside 1..9999 (before or after rolling over), or a month or day too large to roll over into
+    that range, gives null.
     """
     text = _col(c)
     matched = text.rlike(MDY_PATTERN)
@@ -50,9 +55,19 @@ def normalize_mdy(c: Column | str, as_of: dt.date) -> Column:
     year = F.when(
         F.length(year_text) == 2, F.lit(start) + F.pmod(literal_year - F.lit(start), F.lit(100))
     ).otherwise(literal_year)
-    usable = matched & year.between(1, 9999) & month.isNotNull() & day.isNotNull()
-    first = F.make_date(year, F.lit(1), F.lit(1))
-    return F.when(usable, F.date_add(F.add_months(first, month - 1), day - 1))
+    usable = (
+        matched
+        & year.between(1, 9999)
+        & month.between(0, MAX_MONTH_PART)
+        & day.between(0, MAX_DAY_PART)
+    )
+    # Rejected rows feed harmless parts to the arithmetic: Spark may evaluate shared subexpressions before
+    # the CASE that guards them, and a huge month would overflow.
+    safe_year = F.when(usable, year).otherwise(F.lit(2000))
+    safe_month = F.when(usable, month).otherwise(F.lit(1))
+    safe_day = F.when(usable, day).otherwise(F.lit(1))
+    rolled = F.date_add(F.add_months(F.make_date(safe_year, F.lit(1), F.lit(1)), safe_month - 1), safe_day - 1)
+    return F.when(usable & F.year(rolled).between(1, 9999), rolled)
 
 
 def to_parts(d: Column | str) -> Column:

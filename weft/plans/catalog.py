@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.functions.dates import format_date, from_parts, normalize_mdy, to_parts
+from weft.functions.dates import MAX_DAY_PART, MAX_MONTH_PART, format_date, from_parts, normalize_mdy, to_parts
 from weft.operators.conform import typed_records
 from weft.sources.files import read_csv_inferred, read_table
 
@@ -85,11 +85,14 @@ def release_date_sql(text: str, as_of: dt.date = AS_OF) -> str:
     y = f"regexp_extract({text}, '^([0-9]+)/([0-9]+)/([0-9]+)', 3)"
     start = as_of.year - 80
     year = f"(CASE WHEN length({y}) = 2 THEN {start} + ((TRY_CAST({y} AS INTEGER) - {start}) % 100 + 100) % 100 ELSE TRY_CAST({y} AS INTEGER) END)"
+    rolled = (
+        f"CAST(make_date({year}, 1, 1) + to_months(TRY_CAST({m} AS INTEGER) - 1) "
+        f"+ to_days(TRY_CAST({d} AS INTEGER) - 1) AS DATE)"
+    )
     return (
         f"(CASE WHEN regexp_matches({text}, '^[0-9]+/[0-9]+/[0-9]+') AND {year} BETWEEN 1 AND 9999 "
-        f"AND TRY_CAST({m} AS INTEGER) IS NOT NULL AND TRY_CAST({d} AS INTEGER) IS NOT NULL "
-        f"THEN CAST(make_date({year}, 1, 1) + to_months(TRY_CAST({m} AS INTEGER) - 1) "
-        f"+ to_days(TRY_CAST({d} AS INTEGER) - 1) AS DATE) END)"
+        f"AND TRY_CAST({m} AS INTEGER) BETWEEN 0 AND {MAX_MONTH_PART} AND TRY_CAST({d} AS INTEGER) BETWEEN 0 AND {MAX_DAY_PART} "
+        f"AND year({rolled}) BETWEEN 1 AND 9999 THEN {rolled} END)"
     )
 
 
