@@ -107,3 +107,18 @@ def test_harmonized_files(spark, tables, scratch):
     combined, counts = venues.harmonize_files(spark, f"{scratch}/flat", f"{scratch}/nested", f"{scratch}/out")
     assert counts["union"] == counts["flat"] + counts["nested"] == combined.count()
     assert compare(combined, duck(tables), venues.HARMONIZED_VENUES_SQL) == []
+
+
+def test_command_line_jobs(spark, tables, scratch, capsys):
+    from weft.__main__ import main
+    from weft.sinks.files import write_delimited
+
+    write_delimited(spark.read.parquet(f"{tables}/rate_estimates.parquet"), f"{scratch}/rates", mode="overwrite")
+    main(["interval-midpoint", f"{scratch}/rates", "--mode", "Keep"])
+    rows = spark.read.parquet(f"{tables}/rate_estimates.parquet").count()
+    assert f"rows: {61 * rows}" in capsys.readouterr().out
+    with pytest.raises(PySparkException):
+        main(["interval-midpoint", f"{scratch}/rates", "--strict"])
+    write_delimited(spark.read.parquet(f"{tables}/books.parquet"), f"{scratch}/books", mode="overwrite")
+    main(["catalog", f"{scratch}/books", f"{scratch}/catalog", "--as-of", "2026-07-01"])
+    assert compare(spark.read.parquet(f"{scratch}/catalog"), duck(tables), catalog.CATALOG_NORMALIZED_SQL) == []
