@@ -20,7 +20,7 @@ from weft.sources.files import read_csv_inferred, read_table
 BOOK_SCHEMA = "id bigint, authorId bigint, title string, releaseDate string, link string"
 BOOK_REQUIRED = ("id",)
 
-# Reference date for two-digit years in the jobs below: years ending in yy fall in [as_of - 80, as_of + 19].
+# The date that places two-digit years in the jobs below: years ending in yy fall in [as_of - 80, as_of + 19].
 AS_OF = dt.date(2026, 7, 1)
 
 SHOWN_PATTERN = "dd/MM/yyyy"
@@ -75,7 +75,7 @@ def typed_books(spark: SparkSession, tables: str) -> DataFrame:
     return typed_records(read_table(spark, tables, "books"), BOOK_SCHEMA, BOOK_REQUIRED)
 
 
-# Reference SQL over the book table registered as a view.
+# SQL stating each job's result over the book table registered as a view.
 
 
 def release_date_sql(text: str, as_of: dt.date = AS_OF) -> str:

@@ -166,7 +166,7 @@ def bound_arithmetic(spark: SparkSession, tables: str) -> DataFrame:
     return df.withColumns({"avg": midpoint("lcl", "ucl"), "half": half_width("lcl", "ucl")})
 
 
-# Reference SQL over the estimate table registered as a view.
+# SQL stating each job's result over the estimate table registered as a view.
 
 _ALL = ", ".join(ESTIMATE_COLUMNS)
 _OTHER = ", ".join(c for c in ESTIMATE_COLUMNS if c not in (LOWER, UPPER))

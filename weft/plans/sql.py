@@ -1,4 +1,4 @@
-"""Helpers for writing the reference SQL that the jobs are tested against (DuckDB dialect).
+"""Helpers for writing the SQL that states what each job returns, which tests run with DuckDB.
 
 Each job module keeps, next to its code, SQL text that states what the job returns over the same tables
 registered as views. These helpers spell out the shared rules once, so the SQL reads like the code.

@@ -212,7 +212,7 @@ def names_by_position(spark: SparkSession, tables: str) -> DataFrame:
     return union_all([flat, nested])
 
 
-# Reference SQL over the feed tables registered as views.
+# SQL stating each job's result over the feed tables registered as views.
 
 _FLAT_SELECT = ", ".join(FLAT_COLUMNS)
 

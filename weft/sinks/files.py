@@ -36,13 +36,16 @@ def write_delimited(
     writer.csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as line-delimited JSON (null fields are left out of each object)."""
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows as line-delimited JSON (null fields are left out of each object).
+
+    By default an existing path is an error, never silently replaced.
+    """
     df.write.mode(mode).json(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as Parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows as Parquet. By default an existing path is an error, never silently replaced."""
     df.write.mode(mode).parquet(path)
 
 
