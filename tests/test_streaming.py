@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weft.streaming.contacts import parse_contacts_once, read_good_contacts, read_quarantined
 from weft.streaming.lines import ingest_lines, read_sink
-from weft.streaming.synthetic import produce_batches, read_records
+from weft.streaming.synthetic import produce_batches, produce_continuously, read_records
 from weft.synth.records import Generator, RecordSpec
 
 
@@ -78,3 +78,17 @@ def test_generated_feed_continues_keys(spark, scratch):
     assert sorted(got.collect()) == sorted(expected.collect())
     lines = spark.read.text(f"{scratch}/files")
     assert lines.count() == 75 and lines.where(F.col("value").contains('"')).count() == 0
+
+
+def test_continuous_feed_writes_whole_batches(spark, scratch):
+    names = spark.createDataFrame(
+        [("female_first", 1, "F"), ("male_first", 1, "M"), ("last", 1, "L")], "list_name string, line_no int, value string"
+    )
+    gen = Generator(spark, 4, dt.date(2026, 7, 1), names)
+    spec = RecordSpec("contact").add("fname", "FIRST_NAME").add("id", "ID")
+    produce_continuously(spark, gen, spec, f"{scratch}/files", f"{scratch}/ckpt", 20, "1 second", 6)
+    got = read_records(spark, f"{scratch}/files", "fname string, id bigint")
+    n = got.count()
+    assert n > 0 and n % 20 == 0 and not spark.streams.active
+    expected = gen.generate(spec, n, id_space=2**31 - 1)
+    assert sorted(got.collect()) == sorted(expected.collect())
