@@ -39,14 +39,17 @@ def read_csv(
     return reader.csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, whole_numbers_as: str = "bigint") -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, whole_numbers_as: str = "bigint", sampling_ratio: float = 1.0
+) -> DataFrame:
     """CSV with a header and column types inferred from the values.
 
     Spark infers the narrowest integer type that holds the values it sees; a feed whose numbers only
     happen to fit in 32 bits today would change type tomorrow, so inferred ``int`` columns are widened to
-    ``whole_numbers_as``.
+    ``whole_numbers_as``. Inference reads the data once more before the job; ``sampling_ratio`` below 1
+    reads only that share of it, at the risk of missing a value that changes a column's type.
     """
-    df = spark.read.options(header=True, inferSchema=True, **CSV_QUOTING).csv(path)
+    df = spark.read.options(header=True, inferSchema=True, samplingRatio=sampling_ratio, **CSV_QUOTING).csv(path)
     widened = {
         f.name: F.col(f"`{f.name}`").cast(whole_numbers_as)
         for f in df.schema.fields
