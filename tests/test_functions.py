@@ -82,6 +82,7 @@ def test_to_double(spark):
 
 
 def test_join_split_element_flag(spark):
+    # Made-up names, facility types and coordinates.
     df = spark.createDataFrame(
         [("Núñez", "Inés María", "1 - Restaurant", [1.0, 2.0]), ("Solo", None, "3 - Mobile - Seasonal", [1.0]),
          (None, "x", "Other", None), ("a", "b", None, [1.0, 2.0, 3.0])],
