@@ -122,3 +122,33 @@ def test_command_line_jobs(spark, tables, scratch, capsys):
     write_delimited(spark.read.parquet(f"{tables}/books.parquet"), f"{scratch}/books", mode="overwrite")
     main(["catalog", f"{scratch}/books", f"{scratch}/catalog", "--as-of", "2026-07-01"])
     assert compare(spark.read.parquet(f"{scratch}/catalog"), duck(tables), catalog.CATALOG_NORMALIZED_SQL) == []
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_harmonize_plan_has_no_shuffle_and_no_python(spark, tables):
+    flat = spark.read.parquet(f"{tables}/venues_flat.parquet")
+    nested = spark.read.parquet(f"{tables}/venues_nested.parquet")
+    plan = _physical(venues.harmonize(flat, nested, ("North", "South")))
+    assert "Exchange" not in plan and "Python" not in plan and "Union" in plan
+
+
+def test_column_jobs_stay_in_the_jvm(spark, tables):
+    for job in (estimates.bound_arithmetic, estimates.rate_in_interval, catalog.release_date_parts,
+                venues.nested_venue_coordinates, people.display_names, synthetic.synth_records):
+        plan = _physical(job(spark, tables))
+        assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_user_function_jobs_use_arrow_batches(spark, tables):
+    plan = _physical(estimates.rate_in_interval_by_function(spark, tables))
+    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+
+
+def test_scans_read_only_needed_columns(spark, tables):
+    plan = _physical(venues.nested_venue_types(spark, tables))
+    assert "ReadSchema: struct<recordid:string,fields:struct<type_description:string>>" in plan
+    counts = _physical(venues.venue_row_counts(spark, tables))
+    assert counts.count("ReadSchema: struct<>") == 2

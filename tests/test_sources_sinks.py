@@ -131,3 +131,59 @@ def test_read_lines_across_part_files(spark, scratch):
     assert sorted((r["line_no"], r["value"]) for r in got) == [(i, f"v{i}") for i in range(1, 5001)]
     per_file = read_lines(spark, f"{scratch}/parts").groupBy("file_name").agg(F.min("line_no")).collect()
     assert {r[1] for r in per_file} == {1}
+
+
+class _Recorder:
+    """Stands in for a DataFrame's writer and records the calls a JDBC write makes."""
+
+    def __init__(self):
+        self.calls = []
+
+    @property
+    def write(self):
+        return self
+
+    def coalesce(self, n):
+        self.calls.append(("coalesce", n))
+        return self
+
+    def mode(self, m):
+        self.calls.append(("mode", m))
+        return self
+
+    def options(self, **kw):
+        self.calls.append(("options", kw))
+        return self
+
+    def jdbc(self, url, table, properties):
+        self.calls.append(("jdbc", url, table, properties))
+
+
+def test_jdbc_write_replaces_the_table_with_caller_credentials():
+    from weft.sinks.jdbc import write_jdbc
+
+    rec = _Recorder()
+    # Made-up address and credentials.
+    props = {"user": "loader", "password": "not-a-real-password", "driver": "org.example.Driver"}
+    write_jdbc(rec, "jdbc:example://db/people", "authors", props, partitions=4)
+    assert rec.calls == [
+        ("coalesce", 4),
+        ("mode", "overwrite"),
+        ("options", {"truncate": "false", "batchsize": "10000"}),
+        ("jdbc", "jdbc:example://db/people", "authors", props),
+    ]
+    rec = _Recorder()
+    write_jdbc(rec, "jdbc:example://db/people", "authors", props, truncate=True)
+    assert ("options", {"truncate": "true", "batchsize": "10000"}) in rec.calls
+
+
+def test_csv_to_database_writes_display_names(spark, scratch, monkeypatch):
+    import weft.plans.people as people
+
+    written = {}
+    monkeypatch.setattr(people, "write_jdbc", lambda df, url, table, props: written.update(rows=df.collect(), table=table))
+    df = spark.createDataFrame(AWKWARD, "lname string, fname string")
+    write_delimited(df, f"{scratch}/people", mode="overwrite")
+    people.csv_to_database(spark, f"{scratch}/people", "jdbc:example://db", "authors", {"user": "u"})
+    names = {(r["lname"], r["fname"]): r["name"] for r in written["rows"]}
+    assert written["table"] == "authors" and names[("Okafor", "Ada")] == "Okafor, Ada" and names[("Ol’Brennic", None)] is None
