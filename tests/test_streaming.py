@@ -92,3 +92,26 @@ def test_continuous_feed_writes_whole_batches(spark, scratch):
     assert n > 0 and n % 20 == 0 and not spark.streams.active
     expected = gen.generate(spec, n, id_space=2**31 - 1)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_restart_at_any_point_loses_and_repeats_nothing(spark, scratch):
+    import time
+
+    from weft.streaming.lines import append_to_files, read_line_stream, run_bounded
+
+    feed = f"{scratch}/feed"
+    expected = set()
+    for f in range(30):
+        lines = [f"file {f} line {i}" for i in range(1, f % 4 + 2)]
+        _drop(feed, f"contact_{f:03d}.txt", "\n".join(lines) + "\n")
+        expected |= {(f"contact_{f:03d}.txt", i + 1, v) for i, v in enumerate(lines)}
+    for stop_after in (1, 3):
+        sink, ckpt = f"{scratch}/sink{stop_after}", f"{scratch}/ckpt{stop_after}"
+        query = append_to_files(read_line_stream(spark, feed, max_files_per_trigger=5), sink, ckpt)
+        deadline = time.time() + 120
+        while len(query.recentProgress) < stop_after and time.time() < deadline:
+            time.sleep(0.1)
+        run_bounded(query, 0.001)
+        ingest_lines(spark, feed, sink, ckpt, max_files_per_trigger=5)
+        rows = [tuple(r) for r in read_sink(spark, sink).collect()]
+        assert len(rows) == len(expected) and set(rows) == expected

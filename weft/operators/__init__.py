@@ -1,0 +1 @@
+"""DataFrame operators: projections and conforming, unions and replication, summaries, user functions."""
