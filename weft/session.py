@@ -11,18 +11,30 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for. AQE re-plans joins and coalesces small shuffle partitions at run time;
-# skew handling splits oversized join partitions. Callers apply them when they build their session.
+# Settings the jobs are written for. AQE re-plans joins, splits skewed join partitions and coalesces small
+# shuffle partitions at run time, so the initial shuffle partition count can be set for the largest input
+# (about 2,000 for tens of terabytes of shuffle) without leaving thousands of tiny tasks on small data.
+# Scans use 256 MiB splits; shuffle partitions aim at 256 MiB after coalescing.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+def configure(builder: SparkSession.Builder, overrides: dict[str, str] | None = None) -> SparkSession.Builder:
+    """A session builder with :data:`RECOMMENDED_CONF` applied (then ``overrides``)."""
+    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
