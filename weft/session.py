@@ -54,16 +54,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 # Most new files a feed micro-batch takes, and the path count up to which Spark lists them on the driver.
 FEED_FILES_PER_TRIGGER = 10_000
+# Estimated cost of opening one file, in bytes, when packing a feed's small files into tasks.
+FEED_OPEN_COST = 64 * 1024
 _LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
-def list_feed_batches_on_driver(spark: SparkSession, files: int = FEED_FILES_PER_TRIGGER) -> None:
-    """Let a file-feed micro-batch look up its new files on the driver.
+def _size(text: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    text = text.strip().lower().rstrip("b")
+    return int(float(text[:-1]) * units[text[-1]]) if text and text[-1] in units else int(text)
+
+
+def tune_for_small_file_feeds(spark: SparkSession, files: int = FEED_FILES_PER_TRIGGER) -> None:
+    """Session settings for streams over folders of many small files.
 
     A micro-batch of a file stream names its new files one by one. Above the listing threshold (32 paths
     by default) Spark looks them up with a separate job of one task per file, which costs more than
-    reading tiny files. Raising the threshold to the per-trigger file cap keeps the lookup on the driver;
-    batch reads of directory trees above the cap still list in parallel.
+    reading tiny files; the threshold is raised to the per-trigger file cap, so the lookup stays on the
+    driver (directory trees above the cap still list in parallel). Spark also packs files into tasks as if
+    opening each cost 4 MiB, which gives a feed of 1 KiB files one task, and one output file, per 32 input
+    files; the estimate is lowered to 64 KiB so a task takes a few thousand of them. Both only ever raise
+    parallel-listing and lower open-cost settings that are above these values.
     """
     if int(spark.conf.get(_LISTING_THRESHOLD, "32")) < files:
         spark.conf.set(_LISTING_THRESHOLD, str(files))
+    if _size(spark.conf.get(_OPEN_COST, "4194304")) > FEED_OPEN_COST:
+        spark.conf.set(_OPEN_COST, str(FEED_OPEN_COST))
