@@ -78,6 +78,8 @@ def test_generated_feed_continues_keys(spark, scratch):
     assert sorted(got.collect()) == sorted(expected.collect())
     lines = spark.read.text(f"{scratch}/files")
     assert lines.count() == 75 and lines.where(F.col("value").contains('"')).count() == 0
+    per_file = lines.groupBy(F.col("_metadata.file_name")).count().agg(F.min("count"), F.max("count")).first()
+    assert 1 <= per_file[0] and per_file[1] <= 10
 
 
 def test_continuous_feed_writes_whole_batches(spark, scratch):
