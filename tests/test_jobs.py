@@ -152,3 +152,33 @@ def test_scans_read_only_needed_columns(spark, tables):
     assert "ReadSchema: struct<recordid:string,fields:struct<type_description:string>>" in plan
     counts = _physical(venues.venue_row_counts(spark, tables))
     assert counts.count("ReadSchema: struct<>") == 2
+
+
+def test_harmonize_small_feeds(spark):
+    # Made-up venues: leading zeros, a missing state, a three-token type, a one-token type, a short array.
+    flat = spark.createDataFrame(
+        [("1", "0041", "Fig, Leaf", "1 Elm St", None, "Alder", "ZZ", "00101", "555-0101", "2015-04-01", "Restaurant", "7", "-10.5", "20.25", "M"),
+         ("2", "0042", "Night Cart", "2 Oak St", "Unit 3", "Alder", None, "00102", None, "2018-09-12", "Food Stand", "8", None, None, "U")],
+        ", ".join(f"{c} string" for c in venues.FLAT_COLUMNS),
+    )
+    nested_schema = (
+        "recordid string, fields struct<id:string, premise_name:string, premise_address1:string, premise_address2:string, "
+        "premise_city:string, premise_state:string, premise_zip:string, premise_phone:string, opening_date:string, "
+        "closing_date:string, type_description:string, geolocation:array<double>>"
+    )
+    nested = spark.createDataFrame(
+        [("r1", ("900", "Blue Pot", "9 Ash Rd", "Rear", "Birch", "ZZ", "00201", "555-0102", "2011-02-03", "2019-06-30", "1 - Restaurant", [-11.5, 21.75])),
+         ("r2", ("901", "Van", None, None, None, "ZZ", None, None, None, None, "3 - Mobile - Seasonal", None)),
+         ("r3", ("902", "Kiosk", None, None, None, "ZZ", None, None, None, None, "Other", [-12.0]))],
+        nested_schema,
+    )
+    rows = {(r["id"], r["type"], r["geoX"], r["geoY"]) for r in venues.harmonize(flat, nested, ("North", "South")).collect()}
+    assert rows == {
+        ("ZZ_North_0041", "Restaurant", -10.5, 20.25),
+        (None, "Food Stand", None, None),
+        ("ZZ_South_900", "Restaurant", -11.5, 21.75),
+        ("ZZ_South_901", "Mobile", None, None),
+        ("ZZ_South_902", None, -12.0, None),
+    }
+    with pytest.raises(PySparkException):
+        venues.harmonize(flat, nested, ("North", "South"), on_error="raise").collect()
