@@ -123,3 +123,17 @@ def test_hand_rule_agrees_with_calendar():
     assert clean_mdy("2/29/24", AS_OF) == dt.date(2024, 2, 29)
     assert clean_mdy("2/29/23", AS_OF) == dt.date(2023, 3, 1)
     assert calendar.isleap(2024)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(max_size=5)), st.integers(-5, 5)), max_size=30),
+       st.lists(st.tuples(st.integers(-5, 5), st.one_of(st.none(), st.text(max_size=5))), max_size=30))
+def test_unions_add_up(spark, left_rows, right_rows):
+    from weft.operators.unions import union_all, union_by_name
+
+    left = spark.createDataFrame(left_rows, "name string, n int")
+    right = spark.createDataFrame(right_rows, "n int, name string")
+    by_name = union_by_name([left, right]).collect()
+    assert len(by_name) == len(left_rows) + len(right_rows)
+    assert sorted(map(tuple, by_name), key=repr) == sorted(left_rows + [(b, a) for a, b in right_rows], key=repr)
+    assert union_all([left, right.select("name", "n")]).count() == len(left_rows) + len(right_rows)
