@@ -182,3 +182,9 @@ def test_harmonize_small_feeds(spark):
     }
     with pytest.raises(PySparkException):
         venues.harmonize(flat, nested, ("North", "South"), on_error="raise").collect()
+
+
+def test_generator_plan_broadcasts_the_small_dictionary(spark, tables):
+    plan = _physical(synthetic.synth_records(spark, tables))
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan
