@@ -187,3 +187,12 @@ def test_csv_to_database_writes_display_names(spark, scratch, monkeypatch):
     people.csv_to_database(spark, f"{scratch}/people", "jdbc:example://db", "authors", {"user": "u"})
     names = {(r["lname"], r["fname"]): r["name"] for r in written["rows"]}
     assert written["table"] == "authors" and names[("Okafor", "Ada")] == "Okafor, Ada" and names[("Ol’Brennic", None)] is None
+
+
+def test_json_array_file(spark, scratch):
+    os.makedirs(f"{scratch}/arr")
+    # A made-up feed exported as one JSON array.
+    with open(f"{scratch}/arr/feed.json", "w", encoding="utf-8") as f:
+        f.write('[{"recordid": "r1", "fields": {"id": "900", "geo": [1.5, 2.5]}},\n {"recordid": "r2", "fields": {"id": "901"}}]')
+    df = read_json(spark, f"{scratch}/arr", "recordid string, fields struct<id:string, geo:array<double>>", multiline=True)
+    assert sorted(df.collect()) == [("r1", ("900", [1.5, 2.5])), ("r2", ("901", None))]

@@ -58,12 +58,16 @@ def read_csv_inferred(
     return df.withColumns(widened) if widened else df
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Line-delimited JSON; nested objects become structs and lists become arrays.
+def read_json(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, multiline: bool = False
+) -> DataFrame:
+    """JSON records; nested objects become structs and lists become arrays.
 
-    An explicit schema reads only the fields it names, which prunes nested columns at the scan.
+    Records are one per line by default; ``multiline=True`` reads files that each hold one JSON document or
+    an array of records (each file is then read by one task). An explicit schema reads only the fields it
+    names, which prunes nested columns at the scan and skips the inference pass.
     """
-    reader = spark.read
+    reader = spark.read.option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
