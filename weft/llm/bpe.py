@@ -22,8 +22,10 @@ from weft.sources.files import read_table
 # How public rank files of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct words a task remembers, and characters of text that it splits at a time.
-REMEMBERED_WORDS = 400_000
-CHUNK_CHARS = 2_000_000
+REMEMBERED_WORDS = 200_000
+CHUNK_CHARS = 1_000_000
+# Texts decoded at a time.
+DECODED_ROWS = 200
 # Longer words are merged one by one, in time that hardly grows faster than their length.
 LONG_WORD = 48
 
@@ -142,11 +144,11 @@ class WordEncoder:
         return [self.ranks[p] for p in parts if p is not None]
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
+def _chunks(texts: pa.Array) -> Iterator[list[str]]:
     chunk, size = [], 0
-    for text in texts:
-        chunk.append(text)
-        size += len(text)
+    for scalar in texts:
+        chunk.append(scalar.as_py() or "")
+        size += len(chunk[-1])
         if size > CHUNK_CHARS:
             yield chunk
             chunk, size = [], 0
@@ -166,18 +168,17 @@ def encoder(ranks_path: str, pattern: str = SPLIT_PATTERN):
         split = regex.compile(pattern).findall
         known: dict[str, bytes] = {}
         for texts in batches:
-            encoded = []
-            for chunk in _chunks([t or "" for t in texts.to_pylist()]):
+            for chunk in _chunks(texts):
                 pieces = [split(text) for text in chunk]
                 new = list(set().union(*pieces) - known.keys())
                 if len(known) + len(new) > REMEMBERED_WORDS:
                     known = {}
                     new = list(set().union(*pieces))
                 known.update(zip(new, words.encode([w.encode("utf-8", "replace") for w in new])))
-                encoded += [b"".join(map(known.__getitem__, own)) for own in pieces]
-            offsets = np.cumsum([0] + [len(ids) // 4 for ids in encoded])
-            flat = np.frombuffer(b"".join(encoded), "<i4")
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+                encoded = [b"".join(map(known.__getitem__, own)) for own in pieces]
+                offsets = np.cumsum([0] + [len(ids) // 4 for ids in encoded])
+                flat = np.frombuffer(b"".join(encoded), "<i4")
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
 
     return F.arrow_udf(encode, "array<int>")
 
@@ -189,18 +190,13 @@ def decoder(ranks_path: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = {rank: token for token, rank in ranks.items()}
         for lists in batches:
-            yield pa.array([b"".join(map(pieces.__getitem__, ids or ())) for ids in _lists(lists)], pa.binary())
+            for start in range(0, len(lists), DECODED_ROWS):
+                part = lists.slice(start, DECODED_ROWS)
+                yield pa.array([b"".join(map(pieces.__getitem__, ids or ())) for ids in part.to_pylist()], pa.binary())
 
     return F.arrow_udf(decode, "binary")
 
 
-def _lists(lists: pa.Array) -> Iterator[list[int]]:
-    values = lists.values.to_numpy(zero_copy_only=False)
-    offsets = lists.offsets.to_pylist()
-    for start, end in zip(offsets, offsets[1:]):
-        yield values[start:end].tolist()
-
-
 def token_ids(docs: DataFrame, ranks_path: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of each whole text in ``ids_column``, replacing a column of that name."""
     return docs.withColumn(ids_column, encoder(ranks_path)(F.col(text_column)))
