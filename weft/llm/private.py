@@ -184,7 +184,9 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     else:
         attempts = parts.join(moved, ["kind", "value"]).groupBy(F.col("doc_id").alias("id"))
         entry = F.struct(F.concat_ws("|", "kind", "value"), "attempt")
-        attempts = attempts.agg(F.map_from_entries(F.collect_list(entry)).alias("attempts"))
+        # Few entities are drawn again. Once this table is written its size is known, and Spark only broadcasts it,
+        # instead of moving all texts, if it is below the session's threshold.
+        attempts = stored(attempts.agg(F.map_from_entries(F.collect_list(entry)).alias("attempts")), "attempts")
         docs = docs.join(attempts, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
 
     def stand_in(part: Column) -> Column:
