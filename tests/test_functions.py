@@ -109,3 +109,9 @@ def test_uniform_ignores_partitioning(spark):
     assert sorted(one.collect()) == sorted(many.collect())
     stats = one.agg(F.min("u"), F.max("u"), F.min("k"), F.max("k")).first()
     assert 0 <= stats[0] and stats[1] < 1 and stats[2] == 0 and stats[3] == 9
+
+
+def test_dates_have_the_digits_of_their_pattern(spark):
+    texts = ["2015-4-1", "2015-04-01", "2015-004-001", "+12015-1-1", "12015-1-1"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date("t", "yyyy-M-d").alias("d"))
+    assert [str(r.d) for r in df.collect()] == ["2015-04-01", "2015-04-01", "None", "None", "None"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from weft.session import FEED_OPEN_COST, checkpoint_root, scratch_path, tune_for_small_file_feeds
+from weft.session import FEED_OPEN_COST, checkpoint_root, scratch_path, small_file_settings
 
 
 def test_scratch_paths_are_fresh_and_under_the_checkpoint_folder(spark):
@@ -11,18 +11,11 @@ def test_scratch_paths_are_fresh_and_under_the_checkpoint_folder(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_feed_tuning_only_raises_listing_and_lowers_open_cost(spark):
+def test_small_file_settings_hold_only_while_a_stream_starts(spark):
     listing, open_cost = "spark.sql.sources.parallelPartitionDiscovery.threshold", "spark.sql.files.openCostInBytes"
-    before = (spark.conf.get(listing), spark.conf.get(open_cost))
-    try:
-        spark.conf.set(listing, "32")
-        spark.conf.set(open_cost, "4m")
-        tune_for_small_file_feeds(spark, 5000)
+    before = (spark.conf.get(listing), spark.conf.get(open_cost).rstrip("b"))
+    with small_file_settings(spark, 5000):
         assert spark.conf.get(listing) == "5000" and int(spark.conf.get(open_cost)) == FEED_OPEN_COST
-        spark.conf.set(listing, "99999")
-        spark.conf.set(open_cost, "1024")
-        tune_for_small_file_feeds(spark, 5000)
-        assert spark.conf.get(listing) == "99999" and spark.conf.get(open_cost) == "1024"
-    finally:
-        spark.conf.set(listing, before[0])
-        spark.conf.set(open_cost, before[1])
+        with small_file_settings(spark, 100):
+            assert spark.conf.get(listing) == "5000" and int(spark.conf.get(open_cost)) == FEED_OPEN_COST
+    assert (spark.conf.get(listing), spark.conf.get(open_cost).rstrip("b")) == before

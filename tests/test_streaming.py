@@ -117,3 +117,28 @@ def test_restart_at_any_point_loses_and_repeats_nothing(spark, scratch):
         ingest_lines(spark, feed, sink, ckpt, max_files_per_trigger=5)
         rows = [tuple(r) for r in read_sink(spark, sink).collect()]
         assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_files_far_apart_and_bad_bytes(spark, scratch):
+    """A file is read once however late it comes again, older files are read too, and no byte stops the stream."""
+    folder, day = os.path.join(scratch, "files"), 86400
+    os.makedirs(folder)
+
+    def deliver(name, content, age_days):
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(content)
+        os.utime(out.name, (1_700_000_000 + age_days * day,) * 2)
+
+    def ingest():
+        ingest_lines(spark, folder, os.path.join(scratch, "sink"), os.path.join(scratch, "checkpoint"))
+
+    deliver("a.txt", b"one", 0)
+    ingest()
+    deliver("b.txt", b"bad \xff byte\nnext", 10)
+    deliver("old.txt", b"two", 2)
+    ingest()
+    deliver("a.txt", b"one", 20)
+    deliver("c.txt", b"three", 20)
+    ingest()
+    lines = read_sink(spark, os.path.join(scratch, "sink")).select("file_name", "line_no").collect()
+    assert sorted(map(tuple, lines)) == [("a.txt", 1), ("b.txt", 1), ("b.txt", 2), ("c.txt", 1), ("old.txt", 1)]

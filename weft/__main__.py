@@ -63,6 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--as-of", type=_date, default=dt.date.today())
     p.add_argument("--id-space", type=int, default=2**31 - 1)
+    p.add_argument("--parent-rows", type=int, default=0, help="records of the linked spec, generated with the same options")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"weft-{args.job}").getOrCreate()
@@ -90,12 +91,14 @@ def main(argv: list[str] | None = None) -> None:
 
         parse_contacts_once(spark, args.folder, args.out, args.checkpoint)
     elif args.job == "generate":
+        from weft.plans.synthetic import parent_keys
         from weft.sinks.files import write_table
         from weft.synth.records import Generator, load_spec
 
         spec = load_spec(spark.read.parquet(args.specs), args.spec)
         gen = Generator(spark, args.seed, args.as_of, spark.read.parquet(args.names))
-        write_table(gen.generate(spec, args.n, id_space=args.id_space), args.out)
+        parent = parent_keys(spec, args.parent_rows, args.seed, args.id_space)
+        write_table(gen.generate(spec, args.n, id_space=args.id_space, parent=parent), args.out)
 
 
 if __name__ == "__main__":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,14 +21,28 @@ MAX_DAY_PART = 366 * 10_000
 MDY_PATTERN = r"^([0-9]+)/([0-9]+)/([0-9]+)"
 
 
+def _digit_pattern(pattern: str) -> str | None:
+    """A regular expression for the digits that a pattern of years, months and days takes, if it has only those."""
+    parts = re.findall(r"y+|M+|d+|[^A-Za-z']+|.", pattern)
+    if any(p.startswith("MMM") or p[0] not in "yMd" and (p[0].isalpha() or p[0] == "'") for p in parts):
+        return None
+    sizes = {"M": "{1,2}", "d": "{1,2}", "y": "{4}"}
+    return "^" + "".join(f"[0-9]{sizes.get(p, f'{{{len(p)}}}')}" if p[0] in "yMd" else re.escape(p) for p in parts) + "$"
+
+
 def parse_date(c: Column | str, pattern: str, on_error: str = "null") -> Column:
     """Parse text into a date with a Spark datetime pattern; the whole text must match.
 
+    Years, months and days given by digits have as many as the pattern says: ``M`` and ``d`` take one or two,
+    every longer run of letters exactly its own length.
     Null stays null. Text that does not match, or names an invalid date, gives null, or fails the job
     when ``on_error="raise"``.
     """
     check_on_error(on_error)
     parsed = F.try_to_date(_col(c), pattern)
+    digits = _digit_pattern(pattern)
+    if digits:
+        parsed = F.when(_col(c).rlike(digits), parsed)
     if on_error == "null":
         return parsed
     return F.when(_col(c).isNull() | parsed.isNotNull(), parsed).otherwise(

@@ -68,17 +68,18 @@ def cast_to_double(
 ) -> DataFrame:
     """Cast text columns to double as ``{new: existing}``.
 
-    With ``replace`` the new column takes the old one's place; otherwise it is appended. Surrounding spaces
+    With ``replace`` the new column (or all that come from it) takes the old one's place; otherwise it is appended. Surrounding spaces
     are ignored; empty or non-numeric text is null, or an error with ``on_error="raise"``.
     """
     check_on_error(on_error)
     require_columns(df, list(mapping.values()))
     if not replace:
         return df.withColumns({new: to_double(_q(old), on_error) for new, old in mapping.items()})
-    by_old = {old: new for new, old in mapping.items()}
-    return df.select(
-        *[to_double(_q(c), on_error).alias(by_old[c]) if c in by_old else _q(c) for c in df.columns]
-    )
+    out = []
+    for c in df.columns:
+        new = [to_double(_q(c), on_error).alias(name) for name, old in mapping.items() if old == c]
+        out += new or [_q(c)]
+    return df.select(*out)
 
 
 def flatten_struct(
@@ -128,6 +129,14 @@ def conform(
     return df.select(*out)
 
 
+def _exact_cast(src: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``src`` as ``target``, or null where it does not fit; a number must not lose digits to fit."""
+    converted = src.try_cast(target)
+    if isinstance(source, T.NumericType) and isinstance(target, (T.IntegralType, T.DecimalType)):
+        return F.when(converted.try_cast(source) == src, converted)
+    return converted
+
+
 def typed_records(
     df: DataFrame,
     schema: T.StructType | str,
@@ -153,9 +162,9 @@ def typed_records(
         if same_type:
             col = src
         elif on_error == "null":
-            col = src.try_cast(f.dataType)
+            col = _exact_cast(src, df.schema[f.name].dataType, f.dataType)
         else:
-            converted = src.try_cast(f.dataType)
+            converted = _exact_cast(src, df.schema[f.name].dataType, f.dataType)
             col = F.when(src.isNull() | converted.isNotNull(), converted).otherwise(
                 F.raise_error(
                     F.concat(F.lit(f"field {f.name} is not {f.dataType.simpleString()}: '"), src.cast("string"), F.lit("'"))

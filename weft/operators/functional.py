@@ -7,7 +7,6 @@ at a time across the JVM boundary.
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def map_rows(
@@ -26,22 +26,27 @@ def map_rows(
 ) -> DataFrame:
     """Apply ``fn`` to every row and return rows of the declared ``schema``.
 
-    With ``vectorized=False``, ``fn`` takes one row as a dict and returns a tuple (or dict) of output
-    values. With ``vectorized=True``, ``fn`` takes a pandas DataFrame batch and returns one with the
-    output columns, which avoids a Python call per row.
+    With ``vectorized=False``, ``fn`` takes one row as a dict of plain Python values (null is None, integers
+    stay exact) and returns a tuple (or dict) of output values. With ``vectorized=True``, ``fn`` takes a pandas
+    DataFrame batch and returns one with the output columns, which avoids a Python call per row.
     """
     out_schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = [f.name for f in out_schema.fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if vectorized:
-                yield fn(pdf)[names]
-            else:
-                rows = [fn(r) for r in pdf.to_dict("records")]
-                yield pd.DataFrame.from_records(rows, columns=names)
+            yield fn(pdf)[names]
 
-    return df.mapInPandas(run, out_schema)
+    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [fn(r) for r in batch.to_pylist()]
+            rows = [r if isinstance(r, dict) else dict(zip(names, r)) for r in rows]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    if vectorized:
+        return df.mapInPandas(run_batches, out_schema)
+    arrow_schema = to_arrow_schema(out_schema)
+    return df.mapInArrow(run_rows, out_schema)
 
 
 def _fold(fn: Callable, values: pa.Array):
@@ -62,9 +67,8 @@ def reduce_rows(
 ) -> DataFrame:
     """Fold ``column`` with an associative, commutative ``fn`` into one row ``result``.
 
-    Each partition folds its non-null values into one partial; partials are then folded in a tree of
-    at most ``fanout`` per task, so no task ever sees more than ``fanout`` partials whatever the table's
-    size. Nulls are skipped; with no values the result is null. A NumPy ufunc (``np.add``) folds whole
+    Each partition folds its non-null values into one partial, ``fanout`` tasks fold those, and one task folds
+    the rest. Only partials are shuffled, so the scan keeps its own tasks whatever the table's size. Nulls are skipped; with no values the result is null. A NumPy ufunc (``np.add``) folds whole
     batches at once; any other callable is applied pairwise.
     """
     out = f"result {dtype}"
@@ -88,11 +92,7 @@ def reduce_rows(
         yield pa.RecordBatch.from_pylist([{"result": _py(acc)}], schema=schema)
 
     partials = df.select(F.col(column).alias("result")).mapInArrow(partial, out)
-    parts = max(partials.rdd.getNumPartitions(), 1)
-    while parts > fanout:
-        parts = math.ceil(parts / fanout)
-        partials = partials.coalesce(parts).mapInArrow(partial, out)
-    return partials.coalesce(1).mapInArrow(final, out)
+    return partials.repartition(fanout).mapInArrow(partial, out).repartition(1).mapInArrow(final, out)
 
 
 def _py(v):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weft.functions.dates import MAX_DAY_PART, MAX_MONTH_PART, format_date, from_parts, normalize_mdy, to_parts
 from weft.operators.conform import typed_records
@@ -117,3 +118,25 @@ SHOWN_RELEASE_DATES_SQL = (
 TYPED_BOOKS_SQL = "SELECT id, authorId, title, releaseDate, link FROM books"
 
 CATALOG_NORMALIZED_SQL = f"SELECT id, authorId, title, {_PARTS} AS releaseDate, link, {_RELEASE} AS releaseDateAsDate FROM books"
+
+
+def books_by_author(df: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per author: books, undated ones, first and last release, and the title released last.
+
+    Rows that share an id are one book. Of several books released last, the one with the greatest id gives the
+    title. Books without an author share a row. A prolific author's books are combined before the shuffle.
+    """
+    books = df.dropDuplicates(["id"]).withColumn("released", normalize_mdy("releaseDate", as_of))
+    latest = F.max_by("title", F.when(F.col("released").isNotNull(), F.struct("released", "id")))
+    return books.groupBy("authorId").agg(
+        F.count(F.lit(1)).alias("books"),
+        F.count_if(F.col("released").isNull()).alias("undated"),
+        F.min("released").alias("first_release"),
+        F.max("released").alias("last_release"),
+        latest.alias("latest_title"),
+    )
+
+
+def catalog_by_author(spark: SparkSession, tables: str) -> DataFrame:
+    """The book catalogue summarised per author."""
+    return books_by_author(read_table(spark, tables, "books"), AS_OF)

@@ -12,10 +12,9 @@ Run from the command line to evaluate the amplified table in full and print its
 
 from __future__ import annotations
 
-import argparse
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.columns import NUMBER_PATTERN, flag, half_width, midpoint, to_double
@@ -64,7 +63,7 @@ def interval_midpoint(df: DataFrame, mode: str = "noop", copies: int = COPIES, o
     ``noop`` adds nothing; ``full`` adds ``avg``, ``lcl2`` and ``ucl2`` and drops them again (the optimizer
     removes them, so it equals ``noop``); any other mode keeps them. The mode ignores case.
     """
-    typed = typed_bounds(replicate(df, copies), on_error)
+    typed = replicate(typed_bounds(df, on_error), copies)
     mode = (mode or "noop").lower()
     if mode == "noop":
         return typed
@@ -210,16 +209,18 @@ INTERVAL_MIDPOINT_TWICE_SQL = (
 MATERIALIZED_ROWS_SQL = f"SELECT count(*) * {COPIES} AS rows FROM rate_estimates"
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Amplify interval estimates, type the bounds, evaluate in full.")
-    parser.add_argument("csv", help="estimates CSV with a header")
-    parser.add_argument("--mode", default="noop", help="noop (default), full, or anything else to keep the columns")
-    parser.add_argument("--strict", action="store_true", help="fail on the first bound that is not a number")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("interval-midpoint").getOrCreate()
-    rows = run_interval_midpoint(spark, args.csv, args.mode, "raise" if args.strict else "null")
-    print(f"rows: {rows}")
-
-
-if __name__ == "__main__":
-    main()
+def county_rate_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Each county's mean interval midpoint per year, beside that of its latest earlier year that has one."""
+    rows = typed_bounds(read_table(spark, tables, "rate_estimates")).withColumn("mid", midpoint("lcl", "ucl"))
+    years = rows.groupBy("combined_fips_code", "year").agg(F.count("mid").alias("estimates"), F.avg("mid").alias("midpoint"))
+    earlier = Window.partitionBy("combined_fips_code").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("midpoint").isNotNull(), F.struct("year", "midpoint"))
+    years = years.withColumn("previous", F.last(known, ignorenulls=True).over(earlier))
+    return years.select(
+        "combined_fips_code",
+        "year",
+        "estimates",
+        "midpoint",
+        F.col("previous.year").alias("previous_year"),
+        F.col("previous.midpoint").alias("previous_midpoint"),
+    )

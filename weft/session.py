@@ -8,6 +8,8 @@ executor can reach, so nothing here ever falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,18 +68,22 @@ def _size(text: str) -> int:
     return int(float(text[:-1]) * units[text[-1]]) if text and text[-1] in units else int(text)
 
 
-def tune_for_small_file_feeds(spark: SparkSession, files: int = FEED_FILES_PER_TRIGGER) -> None:
-    """Session settings for streams over folders of many small files.
+@contextmanager
+def small_file_settings(spark: SparkSession, files: int = FEED_FILES_PER_TRIGGER) -> Iterator[None]:
+    """Settings for a stream over a folder of many small files, in force while it is started.
 
-    A micro-batch of a file stream names its new files one by one. Above the listing threshold (32 paths
-    by default) Spark looks them up with a separate job of one task per file, which costs more than
-    reading tiny files; the threshold is raised to the per-trigger file cap, so the lookup stays on the
-    driver (directory trees above the cap still list in parallel). Spark also packs files into tasks as if
-    opening each cost 4 MiB, which gives a feed of 1 KiB files one task, and one output file, per 32 input
-    files; the estimate is lowered to 64 KiB so a task takes a few thousand of them. Both only ever raise
-    parallel-listing and lower open-cost settings that are above these values.
+    A stream copies the session's settings when it starts, so other jobs keep theirs. A micro-batch of a file
+    stream names its new files one by one. Above the listing threshold (32 paths by default) Spark looks them up
+    with a separate job of one task per file, which costs more than reading tiny files; the threshold is raised to
+    the per-trigger file cap. Spark also packs files into tasks as if opening each cost 4 MiB, which gives a feed
+    of 1 KiB files one task per 32 files; the estimate is lowered to 64 KiB. Settings already beyond these stay.
     """
-    if int(spark.conf.get(_LISTING_THRESHOLD, "32")) < files:
-        spark.conf.set(_LISTING_THRESHOLD, str(files))
-    if _size(spark.conf.get(_OPEN_COST, "4194304")) > FEED_OPEN_COST:
-        spark.conf.set(_OPEN_COST, str(FEED_OPEN_COST))
+    listing, cost = spark.conf.get(_LISTING_THRESHOLD, "32"), spark.conf.get(_OPEN_COST, "4194304")
+    try:
+        spark.conf.set(_LISTING_THRESHOLD, str(max(int(listing), files)))
+        if _size(cost) > FEED_OPEN_COST:
+            spark.conf.set(_OPEN_COST, str(FEED_OPEN_COST))
+        yield
+    finally:
+        spark.conf.set(_LISTING_THRESHOLD, listing)
+        spark.conf.set(_OPEN_COST, cost)

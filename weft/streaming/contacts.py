@@ -79,9 +79,11 @@ def parse_contact_stream(
     return append_to_files(parsed, out_path, checkpoint, trigger, partition_by=["outcome"])
 
 
-def parse_contacts_once(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> None:
-    """Parse whatever contact files are new since the checkpoint, then stop."""
-    drain(parse_contact_stream(spark, folder, out_path, checkpoint, {"availableNow": True}))
+def parse_contacts_once(
+    spark: SparkSession, folder: str, out_path: str, checkpoint: str, timeout: float | None = None
+) -> None:
+    """Parse whatever contact files are new since the checkpoint, then stop; fail after ``timeout`` seconds, if given."""
+    drain(parse_contact_stream(spark, folder, out_path, checkpoint, {"availableNow": True}), timeout)
 
 
 def read_good_contacts(spark: SparkSession, out_path: str) -> DataFrame:
