@@ -27,6 +27,8 @@ JOBS = [
     (venues.total_risk, venues.TOTAL_RISK_SQL),
     (venues.cities_by_name, venues.CITIES_BY_NAME_SQL),
     (venues.names_by_position, venues.NAMES_BY_POSITION_SQL),
+    (catalog.catalog_by_author, catalog.CATALOG_BY_AUTHOR_SQL),
+    (estimates.county_rate_trend, estimates.COUNTY_RATE_TREND_SQL),
     (estimates.copy_bounds, estimates.COPIED_BOUNDS_SQL),
     (estimates.bound_midpoints, estimates.BOUND_MIDPOINTS_SQL),
     (estimates.cast_bounds, estimates.CAST_BOUNDS_SQL),

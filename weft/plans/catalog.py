@@ -140,3 +140,12 @@ def books_by_author(df: DataFrame, as_of: dt.date) -> DataFrame:
 def catalog_by_author(spark: SparkSession, tables: str) -> DataFrame:
     """The book catalogue summarised per author."""
     return books_by_author(read_table(spark, tables, "books"), AS_OF)
+
+
+CATALOG_BY_AUTHOR_SQL = f"""
+WITH b AS (SELECT DISTINCT id, authorId, title, {_RELEASE} AS released FROM books),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY authorId ORDER BY released DESC NULLS LAST, id DESC) AS place FROM b)
+SELECT authorId, count(*) AS books, count(*) - count(released) AS undated, min(released) AS first_release,
+       max(released) AS last_release, max(CASE WHEN place = 1 AND released IS NOT NULL THEN title END) AS latest_title
+FROM ranked GROUP BY authorId
+"""

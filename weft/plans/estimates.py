@@ -224,3 +224,12 @@ def county_rate_trend(spark: SparkSession, tables: str) -> DataFrame:
         F.col("previous.year").alias("previous_year"),
         F.col("previous.midpoint").alias("previous_midpoint"),
     )
+
+
+COUNTY_RATE_TREND_SQL = f"""
+WITH y AS (SELECT combined_fips_code AS c, year, count({_LCL} + {_UCL}) AS estimates, avg(({_LCL} + {_UCL}) / 2) AS midpoint
+           FROM rate_estimates GROUP BY ALL)
+SELECT a.c AS combined_fips_code, a.year, a.estimates, a.midpoint, b.year AS previous_year, b.midpoint AS previous_midpoint
+FROM y a LEFT JOIN y b ON b.c = a.c AND b.year =
+     (SELECT max(year) FROM y e WHERE e.c = a.c AND e.year < a.year AND e.midpoint IS NOT NULL)
+"""
