@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.sqlcheck import compare, duck
-from weft.plans import catalog, estimates, feeds, people, synthetic, venues
+from weft.plans import catalog, estimates, feeds, monitoring, people, synthetic, venues
 
 JOBS = [
     (venues.tag_flat_venues, venues.TAGGED_FLAT_VENUES_SQL),
@@ -27,6 +27,10 @@ JOBS = [
     (venues.total_risk, venues.TOTAL_RISK_SQL),
     (venues.cities_by_name, venues.CITIES_BY_NAME_SQL),
     (venues.names_by_position, venues.NAMES_BY_POSITION_SQL),
+    (venues.venue_source_profile, venues.VENUE_SOURCE_PROFILE_SQL),
+    (venues.latest_nested_venues, venues.LATEST_NESTED_VENUES_SQL),
+    (monitoring.feed_late_files, monitoring.LATE_FILES_SQL),
+    (monitoring.feed_age_histogram, monitoring.AGE_HISTOGRAM_SQL),
     (catalog.catalog_by_author, catalog.CATALOG_BY_AUTHOR_SQL),
     (estimates.county_rate_trend, estimates.COUNTY_RATE_TREND_SQL),
     (estimates.copy_bounds, estimates.COPIED_BOUNDS_SQL),

@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from weft.streaming.contacts import parse_contacts_once, read_good_contacts, read_quarantined
-from weft.streaming.lines import ingest_lines, read_sink
+from weft.streaming.contacts import parse_contacts_once, read_good_contacts, read_hourly_totals, read_quarantined, total_by_hour
+from weft.streaming.lines import drain, ingest_lines, read_sink
 from weft.streaming.synthetic import produce_batches, produce_continuously, read_records
 from weft.synth.records import Generator, RecordSpec
 
@@ -142,3 +142,22 @@ def test_files_far_apart_and_bad_bytes(spark, scratch):
     ingest()
     lines = read_sink(spark, os.path.join(scratch, "sink")).select("file_name", "line_no").collect()
     assert sorted(map(tuple, lines)) == [("a.txt", 1), ("b.txt", 1), ("b.txt", 2), ("c.txt", 1), ("old.txt", 1)]
+
+
+def test_hourly_totals_survive_restarts_and_late_files(spark, scratch):
+    # Made-up contacts; the second file of the first hour comes after a restart.
+    feed, hour = f"{scratch}/feed", 3_600_000
+    arrivals = [
+        [(f"contact_{hour + 5}.txt", "Ann,,Lee,30,000-00-0000\n\n"), (f"contact_{2 * hour}.txt", "bad\n"), ("notes.txt", "x\n")],
+        [(f"contact_{2 * hour - 1}.txt", "Bo,,Lee,31,000-00-0000\n")],
+    ]
+    for files in arrivals:
+        for name, text in files:
+            _drop(feed, name, text)
+        drain(total_by_hour(spark, feed, f"{scratch}/totals", f"{scratch}/ckpt", {"availableNow": True}))
+    rows = {tuple(r) for r in read_hourly_totals(spark, f"{scratch}/totals").collect()}
+    assert rows == {
+        (dt.datetime(1970, 1, 1, 1), 2, 3, 2, 1),
+        (dt.datetime(1970, 1, 1, 2), 1, 1, 0, 1),
+        (None, 1, 1, 0, 1),
+    }

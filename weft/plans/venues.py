@@ -212,6 +212,54 @@ def names_by_position(spark: SparkSession, tables: str) -> DataFrame:
     return union_all([flat, nested])
 
 
+def profile_columns(venues: DataFrame, counties: tuple[str, str]) -> DataFrame:
+    """What each source fills: ``county``, ``column_name``, ``rows``, ``filled`` and ``distinct_values``.
+
+    One row for each of ``counties`` and each other column of ``venues``, with zeros for a source without rows. Empty
+    text counts as filled. Equal values are counted together before they are shuffled, so a common one costs no more
+    than a rare one.
+    """
+    columns = [c for c in venues.columns if c != "county"]
+    # Adding zero makes the two floating-point zeros one value.
+    numbers = {f.name for f in venues.schema.fields if f.dataType.typeName() == "double"}
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), (F.col(c) + 0.0 if c in numbers else F.col(c)).cast("string").alias("value"))
+        for c in columns
+    ]
+    values = venues.select("county", F.explode(F.array(*cells)).alias("cell")).groupBy("county", "cell.column_name", "cell.value")
+    found = values.agg(F.count(F.lit(1)).alias("n")).groupBy("county", "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"), F.count("value").alias("distinct_values")
+    )
+    one = venues.sparkSession.range(1)
+    every = one.select(F.explode(F.array(*map(F.lit, counties))).alias("county"))
+    every = every.select("county", F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "filled", "distinct_values")]
+    return every.join(found, ["county", "column_name"], "left").select("county", "column_name", *counts)
+
+
+def latest_records(nested: DataFrame) -> DataFrame:
+    """The nested feed with only the latest record of each facility; records without a facility id all stay.
+
+    The latest has the greatest ``record_timestamp`` as a point in time, then the greatest ``recordid``. A record
+    without a readable time is older than any other.
+    """
+    facility = F.struct(F.col("fields.id").alias("id"), F.when(F.col("fields.id").isNull(), F.col("recordid")).alias("record"))
+    order = F.struct(F.col("record_timestamp").try_cast("timestamp"), F.col("recordid"))
+    return nested.groupBy(facility.alias("facility")).agg(F.max_by(F.struct(*nested.columns), order).alias("latest")).select("latest.*")
+
+
+def venue_source_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Both feeds, harmonized, profiled per source and column."""
+    counties = ("North", "South")
+    flat, nested = read_table(spark, tables, "venues_flat"), read_table(spark, tables, "venues_nested")
+    return profile_columns(harmonize(flat, nested, counties), counties)
+
+
+def latest_nested_venues(spark: SparkSession, tables: str) -> DataFrame:
+    """One current record per facility of the nested feed."""
+    return latest_records(read_table(spark, tables, "venues_nested"))
+
+
 # SQL stating each job's result over the feed tables registered as views.
 
 _FLAT_SELECT = ", ".join(FLAT_COLUMNS)
@@ -274,3 +322,18 @@ SELECT fields.id, fields.premise_name, fields.premise_address1, fields.premise_a
        'South', fields.premise_state || '_South_' || fields.id
 FROM venues_nested
 """
+
+VENUE_SOURCE_PROFILE_SQL = f"WITH venues AS ({HARMONIZED_VENUES_SQL})" + " UNION ALL ".join(
+    f"""
+SELECT tag AS county, '{column}' AS column_name, count(county) AS rows, count({column}) AS filled,
+       count(DISTINCT {column}) AS distinct_values
+FROM (VALUES ('North'), ('South')) t(tag) LEFT JOIN venues ON county = tag GROUP BY tag"""
+    for column in (field.split()[0] for field in VENUE_SCHEMA.split(", "))
+    if column != "county"
+)
+
+LATEST_NESTED_VENUES_SQL = """
+SELECT * FROM venues_nested
+QUALIFY fields.id IS NULL OR row_number() OVER (
+    PARTITION BY fields.id ORDER BY TRY_CAST(record_timestamp AS TIMESTAMPTZ) DESC NULLS LAST, recordid DESC) = 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weft.session import small_file_settings
 from weft.streaming.lines import append_to_files, drain, read_line_stream
 
 CONTACT_FIELDS = ["fname", "mname", "lname", "age", "ssn"]
@@ -94,3 +95,53 @@ def read_good_contacts(spark: SparkSession, out_path: str) -> DataFrame:
 def read_quarantined(spark: SparkSession, out_path: str) -> DataFrame:
     """The lines set aside so far, with the reason."""
     return quarantined(spark.read.parquet(out_path).where(F.col("outcome") == QUARANTINED))
+
+
+def file_hour(file_name: Column) -> Column:
+    """The UTC hour of the epoch milliseconds in ``contact_<millis>.txt``; null for any other name.
+
+    Numbers of more than 14 digits, beyond the year 5000, count as no time.
+    """
+    millis = F.regexp_extract(file_name, r"^contact_0*([0-9]{1,14})\.txt$", 1).try_cast("bigint")
+    hours = F.floor(millis / 3_600_000).cast("int")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
+
+
+def hourly_totals(lines: DataFrame) -> DataFrame:
+    """``hour``, ``files``, ``lines``, ``contacts`` and ``rejected`` of ``(file_name, line_no, value)``, as a batch or stream.
+
+    A file belongs to the hour in its name. It counts by its first line, so each file must be read once. There is no
+    watermark: a file counts however late it comes, and the state holds one row per hour.
+    """
+    good = rejection(F.col("value")).isNull()
+    return lines.groupBy(file_hour(F.col("file_name")).alias("hour")).agg(
+        F.count_if(F.col("line_no") == 1).alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(good).alias("contacts"),
+        F.count_if(~good).alias("rejected"),
+    )
+
+
+def total_by_hour(
+    spark: SparkSession, folder: str, out_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start keeping hourly totals of the contact files that appear in ``folder``.
+
+    Every micro-batch writes the hours it changed to a folder of its own below ``out_path``. A batch repeated after a
+    restart replaces its folder, so totals are never counted twice. Read them with :func:`read_hourly_totals`.
+    """
+
+    def write(changed: DataFrame, batch: int) -> None:
+        changed.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch}")
+
+    totals = hourly_totals(read_line_stream(spark, folder)).writeStream.outputMode("update").foreachBatch(write)
+    totals = totals.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "0 seconds"}))
+    with small_file_settings(spark):
+        return totals.start()
+
+
+def read_hourly_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest totals of every hour."""
+    changes = spark.read.parquet(out_path)
+    latest = F.max_by(F.struct("files", "lines", "contacts", "rejected"), "batch").alias("latest")
+    return changes.groupBy("hour").agg(latest).select("hour", "latest.*")
