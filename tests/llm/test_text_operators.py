@@ -170,6 +170,19 @@ def test_surrogates_keep_form_and_identity(spark):
     assert replace_private(docs.limit(0), "key").count() == 0
 
 
+def test_later_mentions_of_a_name_agree(spark):
+    # Made-up people.
+    text = "Smith, says Mr John Smith (x@y.org), isn't Smithson. Smith's John met Mrs Ann Smith-Lee: Smith-Lee left. Smith"
+    docs = spark.createDataFrame([(1, text), (2, "Smith and John have no title here.")], "doc_id long, text string")
+    found = {r.doc_id: r for r in replace_private(docs, "key").collect()}
+    form = (
+        r"(\w+), says Mr (\w+) \1 \([a-z]@[a-z]\.example\), isn't Smithson\. \1's \2 met Mrs (\w+) (\S+): \4 left\. \1"
+    )
+    names = re.fullmatch(form, found[1].text)
+    assert names and not {"Smith", "John", "Ann", "Smith-Lee"} & set(names.groups()) and found[1].replaced == 8
+    assert found[2].text == docs.where("doc_id = 2").first().text and found[2].replaced == 0
+
+
 def test_surrogates_stay_distinct(spark):
     """Few addresses of this form exist, so many first draws clash."""
     mails = [f"{a}@{b}.co" for a in "abcdefghijklmno" for b in "abcdefghijklmno"]

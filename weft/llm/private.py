@@ -167,11 +167,33 @@ def redrawn(found: DataFrame, key: str) -> DataFrame:
         drawn = ranked.select("kind", "value", (F.col("attempt") + taken.cast("int")).alias("attempt"))
 
 
+def _woven(rest: Column, between: Column) -> Column:
+    """One text of the pieces in ``rest`` with those of ``between``, one fewer, in their gaps."""
+    return F.array_join(F.zip_with(rest, between, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
+def _names(found: Column) -> Column:
+    """The different names among the entities of a text, each with its surrogate."""
+    parts = F.flatten(F.transform(found, lambda e: e["parts"]))
+    return F.array_distinct(F.filter(parts, lambda p: p["kind"].isin("male", "female", "surname")))
+
+
+def _mentions(texts: Column, names: Column) -> Column:
+    """Each text as ``names``, all words in it that are one of the names, and ``rest``, the pieces around them."""
+    # In descending order a longer name comes before one that it begins with.
+    either = F.array_join(F.sort_array(F.transform(names, lambda n: n["value"]), False), "|")
+    word = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])(?:"), either, F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    return F.transform(
+        texts, lambda t: F.struct(F.split(t, word, -1).alias("rest"), F.regexp_extract_all(t, word, F.lit(0)).alias("names"))
+    )
+
+
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with surrogates for all private data, and ``replaced``, their number.
 
     Detected are mail and IP addresses, phone, card, bank account and social security numbers, long keys of letters
-    and digits, and names after a title. Texts without any, null and empty ones stay as they are. Repeated rows
+    and digits, and names after a title. Each word of such a name is also replaced wherever else the same text has it, so
+    that all mentions of a person agree. Texts without any, null and empty ones stay as they are. Repeated rows
     and ids, null ones too, are treated alike. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
@@ -191,19 +213,27 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
 
     def stand_in(part: Column) -> Column:
         attempt = F.try_element_at("attempts", F.concat_ws("|", part["kind"], part["value"]))
-        return surrogate(part["kind"], part["value"], F.coalesce(attempt, F.lit(0)), key)
+        drawn = surrogate(part["kind"], part["value"], F.coalesce(attempt, F.lit(0)), key)
+        return F.struct(part["kind"].alias("kind"), part["value"].alias("value"), drawn.alias("drawn"))
 
     found = F.transform(
-        entities(F.col("text")),
-        lambda e: F.concat(e["title"], F.array_join(F.transform(e["parts"], stand_in), " ")),
+        entities(F.col("text")), lambda e: F.struct(e["title"].alias("title"), F.transform(e["parts"], stand_in).alias("parts"))
     )
     docs = docs.withColumn("found", F.when(F.col("text").rlike(_ANY), found))
-    between = F.split("text", _ANY, -1)
-    text = F.array_join(F.zip_with(between, "found", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    docs = docs.withColumn("names", _names(F.col("found"))).withColumn("between", F.split("text", _ANY, -1))
+    docs = docs.withColumn("mentions", F.when(F.size("names") > 0, _mentions(F.col("between"), F.col("names"))))
+
+    def named(mention: Column) -> Column:
+        drawn = F.transform(mention["names"], lambda m: F.get(F.filter("names", lambda n: n["value"] == m), 0)["drawn"])
+        return _woven(mention["rest"], drawn)
+
+    between = F.when(F.col("mentions").isNull(), F.col("between")).otherwise(F.transform("mentions", named))
+    whole = F.transform("found", lambda e: F.concat(e["title"], F.array_join(F.transform(e["parts"], lambda p: p["drawn"]), " ")))
+    later = F.aggregate("mentions", F.lit(0), lambda n, m: n + F.size(m["names"]))
     return docs.select(
         "doc_id",
-        F.when(F.col("found").isNull(), F.col("text")).otherwise(text).alias("text"),
-        F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("replaced"),
+        F.when(F.col("found").isNull(), F.col("text")).otherwise(_woven(between, whole)).alias("text"),
+        (F.coalesce(F.size("found"), F.lit(0)) + F.coalesce(later, F.lit(0))).cast("long").alias("replaced"),
     )
 
 
