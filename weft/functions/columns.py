@@ -89,12 +89,12 @@ def half_width(lo: Column | str, hi: Column | str) -> Column:
 def uniform(key: Column | str, seed: int, tag: str) -> Column:
     """A repeatable draw in [0, 1) from a row key.
 
-    The draw hashes ``"<seed>:<tag>:<key>"`` with MD5 and reads the first 32 bits, so it depends only on
+    The draw hashes ``"<seed>:<tag>:<key>"`` with MD5 and reads the first 52 bits, as many as a double holds exactly, so it depends only on
     the row key, never on partitioning or task order. Give every independent draw its own ``tag``.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:{tag}:"), _col(key).cast("string")))
-    bits = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return bits / F.lit(4294967296.0)
+    bits = F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint")
+    return bits / F.lit(float(1 << 52))
 
 
 def uniform_int(key: Column | str, seed: int, tag: str, n: int | Column) -> Column:

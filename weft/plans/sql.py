@@ -17,4 +17,4 @@ def to_double(expr: str) -> str:
 
 def uniform(seed: int, tag: str, key: str) -> str:
     """The seeded draw in [0, 1) of weft.functions.columns.uniform."""
-    return f"(('0x' || substr(md5('{seed}:{tag}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+    return f"(('0x' || substr(md5('{seed}:{tag}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"

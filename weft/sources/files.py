@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weft.session import scratch_path
+
 # How delimited text is quoted: double quotes around a value holding a comma, quote or line break, with
 # inner quotes doubled. Readers and writers share these options so files round-trip.
 CSV_QUOTING = {"quote": '"', "escape": '"'}
@@ -89,8 +91,9 @@ def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> Da
     ``line_no`` counts from 1 in each file, or, with ``across_files``, through all files of ``path`` taken
     in file-name order (a text written as several part files). Files are read in splits as usual, so a
     large file is spread over many tasks. A line's number is the count of lines in earlier splits plus its
-    position in its own split. Only the small table of per-split counts is grouped and windowed; the lines
-    themselves never leave their task.
+    position in its own split. Where Spark splits files depends on the cores at hand, so the lines are written once
+    to the checkpoint folder with their splits, and both counts and positions come from there. Only the table
+    of splits, with one row for each, is windowed.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -99,6 +102,9 @@ def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> Da
         F.monotonically_increasing_id().alias("_row"),
         "value",
     )
+    stored = scratch_path(spark, "text-lines")
+    lines.write.parquet(stored)
+    lines = spark.read.schema(lines.schema).parquet(stored)
     splits = lines.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     if across_files:
         earlier = Window.orderBy("_path", "_split").rowsBetween(Window.unboundedPreceding, -1)
