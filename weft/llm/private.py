@@ -220,7 +220,8 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
         entities(F.col("text")), lambda e: F.struct(e["title"].alias("title"), F.transform(e["parts"], stand_in).alias("parts"))
     )
     docs = docs.withColumn("found", F.when(F.col("text").rlike(_ANY), found))
-    docs = docs.withColumn("names", _names(F.col("found"))).withColumn("between", F.split("text", _ANY, -1))
+    between = F.when(F.col("found").isNotNull(), F.split("text", _ANY, -1))
+    docs = docs.withColumn("names", _names(F.col("found"))).withColumn("between", between)
     docs = docs.withColumn("mentions", F.when(F.size("names") > 0, _mentions(F.col("between"), F.col("names"))))
 
     def named(mention: Column) -> Column:
