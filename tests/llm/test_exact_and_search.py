@@ -112,6 +112,16 @@ def test_repeated_passages(spark):
     assert (cleaned[2].removed[0].first_id, cleaned[2].words_removed) == (1, 60)
 
 
+def test_passages_inside_paragraphs(spark):
+    rng = np.random.default_rng(6)
+    passage = " ".join(f"{sentence(rng, n)}." for n in (20, 2, 25))
+    ends = [f"{sentence(rng, 12)}." for _ in range(4)]
+    rows = [(1, f"{ends[0]} {passage} {ends[1]}"), (2, f"{ends[2]}  {passage.replace(' ', '  ')} {ends[3]}"), (3, f"Yes. No. {ends[0]}")]
+    found = {r.doc_id: r for r in without_repeated_passages(documents(spark, rows)).collect()}
+    assert [found[i].text for i in (1, 2, 3)] == [rows[0][1], f"{ends[2]}   {ends[3]}", rows[2][1]]
+    assert found[2].words_removed == 47
+
+
 def brute_links(texts, threshold=0.8):
     def runs(t):
         w = re.findall(r"[^\W_]+", (t or "").lower())

@@ -1,4 +1,7 @@
-"""Substring deduplication: passages of whole lines that earlier documents already hold."""
+"""Substring deduplication: passages that earlier documents already hold.
+
+Texts are cut into lines and these at the ends of their sentences, so that a passage is found inside a longer paragraph too.
+"""
 
 from __future__ import annotations
 
@@ -6,60 +9,69 @@ from hashlib import md5
 from typing import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.llm.tables import attach_groups, stored
 from weft.sources.files import read_table
 
-# Fewest words in a run of repeated lines that is removed. Shorter ones, such as headings, repeat by nature.
+# Fewest words in a run of repeated units that is removed. Shorter ones, such as headings, repeat by nature.
 LEAST_WORDS = 40
+# A sentence of fewer words forms one unit with the next one of its line.
+SENTENCE_WORDS = 5
 
-_LINE = pa.struct(
-    [("line", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("digest", pa.binary())]
+_END = regex.compile(r"(?<=[.!?])\s+|\n")
+_UNIT = pa.struct(
+    [("unit", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("digest", pa.binary())]
 )
 
 
-def text_lines(text: str | None) -> list[dict]:
-    """The lines of a text that hold words: number among those, character offsets, words, and a digest.
+def text_units(text: str | None) -> list[dict]:
+    """The units of a text that hold words: number among those, character offsets, words, and a digest.
 
-    The digest ignores case and the amount of white space.
+    A unit ends with its line or with a sentence of at least ``SENTENCE_WORDS`` words. The digest ignores case and
+    the amount of white space.
     """
-    found, start = [], 0
-    for line in (text or "").split("\n"):
-        words = line.lower().split()
-        if words:
-            digest = md5(" ".join(words).encode("utf-8", "replace")).digest()
-            found.append({"line": len(found), "start": start, "end": start + len(line), "words": len(words), "digest": digest})
-        start += len(line) + 1
+    text = text or ""
+    ends = [(m.start(), m.end(), "\n" in m[0]) for m in _END.finditer(text)]
+    found, own, start, sentence = [], [], 0, 0
+    for end, after, line_ends in [*ends, (len(text), len(text), True)]:
+        words = text[sentence:end].lower().split()
+        own += words
+        if line_ends or len(words) >= SENTENCE_WORDS:
+            if own:
+                digest = md5(" ".join(own).encode("utf-8", "replace")).digest()
+                found.append({"unit": len(found), "start": start, "end": end, "words": len(own), "digest": digest})
+            own, start = [], after
+        sentence = after
     return found
 
 
-def _lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _units(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        yield pa.array([text_lines(t.as_py()) for t in texts], pa.list_(_LINE))
+        yield pa.array([text_units(t.as_py()) for t in texts], pa.list_(_UNIT))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages to remove: one row for each run of lines that all occur earlier, with ``least_words`` or more.
+    """Passages to remove: one row for each run of units that all occur earlier, with ``least_words`` or more.
 
-    Of equal lines, the first one in the document with the smallest id stays. Columns: ``doc_id``, ``start`` and
+    Of equal units, the first one in the document with the smallest id stays. Columns: ``doc_id``, ``start`` and
     ``end`` (character offsets in the original text, end exclusive), ``words``, ``first_id`` (smallest id of a
-    document that holds one of the lines). Documents with a null id are left out; rows that repeat an id are
+    document that holds one of the units). Documents with a null id are left out; rows that repeat an id are
     taken for one document.
     """
-    lines = docs.where("doc_id IS NOT NULL").select(
-        "doc_id", F.explode(F.arrow_udf(_lines, "array<struct<line: int, start: int, end: int, words: int, digest: binary>>")("text")).alias("l")
-    )
-    lines = stored(lines.select("doc_id", "l.*"), "lines")
-    groups = lines.groupBy("digest").agg(
+    cut = F.arrow_udf(_units, "array<struct<unit: int, start: int, end: int, words: int, digest: binary>>")
+    units = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(cut("text")).alias("u"))
+    units = stored(units.select("doc_id", "u.*"), "units")
+    groups = units.groupBy("digest").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")
     )
-    joined = attach_groups(lines, stored(groups.where("copies > 1"), "repeated-lines"), ["digest"], "copies")
+    joined = attach_groups(units, stored(groups.where("copies > 1"), "repeated-units"), ["digest"], "copies")
     later = joined.where(F.struct("doc_id", "start") > F.col("first"))
-    later = later.select("doc_id", "line", "start", "end", "words", F.col("first.doc_id").alias("first_id")).distinct()
-    in_document = Window.partitionBy("doc_id").orderBy("line")
-    runs = later.withColumn("run", F.col("line") - F.dense_rank().over(in_document)).groupBy("doc_id", "run")
+    later = later.select("doc_id", "unit", "start", "end", "words", F.col("first.doc_id").alias("first_id")).distinct()
+    in_document = Window.partitionBy("doc_id").orderBy("unit")
+    runs = later.withColumn("run", F.col("unit") - F.dense_rank().over(in_document)).groupBy("doc_id", "run")
     return (
         runs.agg(
             F.min("start").alias("start"),
