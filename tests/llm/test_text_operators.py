@@ -165,11 +165,20 @@ def test_surrogates_keep_form_and_identity(spark):
     assert one[1] == two[1] and one[3] == two[2] != "Smith"
     digits = [int(d) for d in two[4].replace(" ", "")][::-1]
     assert sum(digits[::2] + [d * 2 - 9 * (d > 4) for d in digits[1::2]]) % 10 == 0
-    assert re.fullmatch(r'token = "[0-9a-z]{40}" \d{16}\n\d{3}-\d\d-\d{4} [A-Z]{2}\d\d(?: \d{4}){4} \d\d', found[3].text)
+    assert re.fullmatch(r'token = "[0-9a-f]{40}" \d{16}\n\d{3}-\d\d-\d{4} [A-Z]{2}\d\d(?: \d{4}){4} \d\d', found[3].text)
     assert re.fullmatch(r"Господин [А-Я][а-я]+", found[None].text) and "Иванов" not in found[None].text
     assert replace_private(docs.limit(0), "key").count() == 0
 
 
+def test_keys_keep_their_digits(spark):
+    # Made-up keys.
+    keys = ["0123456789ABCDEF" * 3, "0123456789abcdef" * 20, "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0eF"]
+    docs = spark.createDataFrame(list(enumerate(keys)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in replace_private(docs, "key").collect()}
+    for i, form in enumerate(("[0-9A-F]{48}", "[0-9a-f]{320}", "(?:[a-z][A-Z][0-9]){10}[a-z][A-Z]")):
+        assert re.fullmatch(form, found[i]) and found[i] != keys[i]
+
+
 def test_later_mentions_of_a_name_agree(spark):
     # Made-up people.
     text = "Smith, says Mr John Smith (x@y.org), isn't Smithson. Smith's John met Mrs Ann Smith-Lee: Smith-Lee left. Smith"

@@ -111,10 +111,18 @@ def _made_up_name(kind: Column, value: Column, digest: Column, attempt: Column)
     return F.when(value.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
 
 
+def _secret(value: Column, digest: Column) -> Column:
+    """Another key of the same length; one of hexadecimal digits stays hexadecimal, in the same case."""
+    drawn = F.substring(F.repeat(digest, (F.length(value) / 128).cast("int") + 1), F.lit(1), F.length(value))
+    lower, upper = value.rlike("^[0-9a-f]+$"), value.rlike("^[0-9A-F]+$")
+    return F.when(lower, drawn).when(upper, F.upper(drawn)).otherwise(_same_form(value, digest))
+
+
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """What stands for an entity: another of its kind, drawn by a keyed digest.
 
-    Phones keep their country code, cards stay valid, and mail goes to hosts below the reserved domain ``example``.
+    Phones keep their country code, cards stay valid, hexadecimal keys stay hexadecimal, and mail goes to hosts below
+    the reserved domain ``example``.
     """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 512)
     octets = F.transform(F.split(value, r"\."), lambda _, i: (_draw(digest, i) % 254 + 1).cast("string"))
@@ -125,6 +133,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         .when(kind == "ip", F.array_join(octets, "."))
         .when(kind == "phone", _same_form(value, digest, country))
         .when(kind == "card", _card(value, digest))
+        .when(kind == "secret", _secret(value, digest))
         .when(kind.isin("male", "female", "surname"), _made_up_name(kind, value, digest, attempt))
         .otherwise(_same_form(value, digest))
     )

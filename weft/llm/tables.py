@@ -35,4 +35,4 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` less the rows whose id is in ``ids``; rows with a null id stay."""
-    return docs.join(ids.select(id_column).distinct(), id_column, "left_anti").select(*docs.columns)
+    return docs.join(ids.select(id_column).distinct(), id_column, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
