@@ -67,6 +67,19 @@ def test_json_nested_round_trip(spark, scratch):
     )
 
 
+def test_json_schema_is_inferred(spark, scratch):
+    df = spark.createDataFrame(
+        [("r1", ("900", 4, [-11.5, 21.75])), ("r2", ("901", None, None)), ("r3", None)],
+        "recordid string, fields struct<id:string, seats:bigint, geo:array<double>>",
+    )
+    write_json(df, f"{scratch}/inferred")
+    back = read_json(spark, f"{scratch}/inferred")
+    assert back.schema["recordid"].dataType.simpleString() == "string"
+    assert back.schema["fields"].dataType.simpleString() == "struct<geo:array<double>,id:string,seats:bigint>"
+    columns = ["recordid", "fields.id", "fields.seats", "fields.geo"]
+    assert sorted(back.select(columns).collect()) == sorted(df.select(columns).collect())
+
+
 def test_read_lines_numbers_across_splits(spark, scratch):
     path = f"{scratch}/big.txt"
     with open(path, "w", encoding="utf-8") as f:
