@@ -105,11 +105,25 @@ def test_repeated_passages(spark):
     assert len(cleaned) == len(rows)
     for same in (1, 4, 6, 7, None):
         assert cleaned[same].text == dict(rows)[same] and cleaned[same].removed == []
-    assert cleaned[2].text == f"{short}\nsecond\n\n{other}"
+    # A repeated line of five words goes too.
+    assert cleaned[2].text == f"\nsecond\n\n{other}"
     assert [cleaned[i].text for i in (3, 5, 9)] == ["", "", "\nz\n"]
     for r in repeated_passages(documents(spark, rows)).collect():
         assert len(dict(rows)[r.doc_id][r.start : r.end].split()) == r.words
-    assert (cleaned[2].removed[0].first_id, cleaned[2].words_removed) == (1, 60)
+    assert ([r.first_id for r in cleaned[2].removed], cleaned[2].words_removed) == ([1, 1], 65)
+
+
+def test_repeated_lines(spark):
+    line, lines = "Read more about this here.", "Sign up for our news. It is free. You can leave at any time."
+    rows = [
+        (1, f"{line}\nown one\n{lines}\nAll rights reserved\n{line}"),
+        (2, f"{line.upper()}\nown two\n  {lines}\nAll rights reserved"),
+        (3, f"{lines} But not for us here.\nAnd so on. {line}"),
+    ]
+    found = {r.doc_id: r for r in without_repeated_passages(documents(spark, rows)).collect()}
+    assert found[1].text == f"{line}\nown one\n{lines}\nAll rights reserved\n"
+    assert found[2].text == "\nown two\n\nAll rights reserved" and found[2].words_removed == 19
+    assert found[3].text == rows[2][1]
 
 
 def test_passages_inside_paragraphs(spark):

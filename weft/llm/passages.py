@@ -1,6 +1,7 @@
 """Substring deduplication: passages that earlier documents already hold.
 
 Texts are cut into lines and these at the ends of their sentences, so that a passage is found inside a longer paragraph too.
+A line that occurred before is removed by itself; sentences inside a line are removed in longer runs.
 """
 
 from __future__ import annotations
@@ -16,34 +17,50 @@ from pyspark.sql import functions as F
 from weft.llm.tables import attach_groups, stored
 from weft.sources.files import read_table
 
-# Fewest words in a run of repeated units that is removed. Shorter ones, such as headings, repeat by nature.
+# Fewest words in a run of repeated units that is removed, wherever in its lines it begins and ends.
 LEAST_WORDS = 40
+# Fewest words in a repeated line that is removed by itself. Shorter ones, such as headings, repeat by nature.
+LINE_WORDS = 5
 # A sentence of fewer words forms one unit with the next one of its line.
 SENTENCE_WORDS = 5
 
 _END = regex.compile(r"(?<=[.!?])\s+|\n")
 _UNIT = pa.struct(
-    [("unit", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("digest", pa.binary())]
+    [("unit", pa.int32()), ("line", pa.bool_()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("digest", pa.binary())]
 )
 
 
+def _piece(start: int, end: int, words: list[str]) -> dict:
+    digest = md5(" ".join(words).encode("utf-8", "replace")).digest()
+    return {"start": start, "end": end, "words": len(words), "digest": digest}
+
+
 def text_units(text: str | None) -> list[dict]:
     """The units of a text that hold words: number among those, character offsets, words, and a digest.
 
-    A unit ends with its line or with a sentence of at least ``SENTENCE_WORDS`` words. The digest ignores case and
-    the amount of white space.
+    A unit ends with its line or with a sentence of at least ``SENTENCE_WORDS`` words. ``line`` tells whether it is a
+    whole line of at least ``LINE_WORDS`` words. A line of several units follows them as one more entry, without a
+    number. The digest ignores case and the amount of white space.
     """
     text = text or ""
     ends = [(m.start(), m.end(), "\n" in m[0]) for m in _END.finditer(text)]
-    found, own, start, sentence = [], [], 0, 0
+    found, own, line, start, sentence, units = [], [], [], 0, 0, 0
     for end, after, line_ends in [*ends, (len(text), len(text), True)]:
         words = text[sentence:end].lower().split()
         own += words
         if line_ends or len(words) >= SENTENCE_WORDS:
             if own:
-                digest = md5(" ".join(own).encode("utf-8", "replace")).digest()
-                found.append({"unit": len(found), "start": start, "end": end, "words": len(own), "digest": digest})
+                line.append((start, end, own))
             own, start = [], after
+        if line_ends:
+            all_words = [word for *_, part in line for word in part]
+            whole = len(all_words) >= LINE_WORDS
+            for part in line:
+                found.append({"unit": units, "line": whole and len(line) == 1, **_piece(*part)})
+                units += 1
+            if whole and len(line) > 1:
+                found.append({"unit": None, "line": True, **_piece(line[0][0], line[-1][1], all_words)})
+            line = []
         sentence = after
     return found
 
@@ -54,14 +71,15 @@ def _units(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages to remove: one row for each run of units that all occur earlier, with ``least_words`` or more.
+    """Passages to remove: one row for each run of units that all occur earlier.
 
-    Of equal units, the first one in the document with the smallest id stays. Columns: ``doc_id``, ``start`` and
-    ``end`` (character offsets in the original text, end exclusive), ``words``, ``first_id`` (smallest id of a
-    document that holds one of the units). Documents with a null id are left out; rows that repeat an id are
-    taken for one document.
+    A unit is removed if it lies in a line of ``LINE_WORDS`` or more words that occurs earlier, or in a run of
+    ``least_words`` or more words in units that do. Of equal units, the first one in the document with the smallest id
+    stays. Columns: ``doc_id``, ``start`` and ``end`` (character offsets in the original text, end exclusive),
+    ``words``, ``first_id`` (smallest id of a document that holds one of the units). Documents with a null id are left
+    out; rows that repeat an id are taken for one document.
     """
-    cut = F.arrow_udf(_units, "array<struct<unit: int, start: int, end: int, words: int, digest: binary>>")
+    cut = F.arrow_udf(_units, "array<struct<unit: int, line: boolean, start: int, end: int, words: int, digest: binary>>")
     units = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(cut("text")).alias("u"))
     units = stored(units.select("doc_id", "u.*"), "units")
     groups = units.groupBy("digest").agg(
@@ -69,17 +87,24 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     )
     joined = attach_groups(units, stored(groups.where("copies > 1"), "repeated-units"), ["digest"], "copies")
     later = joined.where(F.struct("doc_id", "start") > F.col("first"))
-    later = later.select("doc_id", "unit", "start", "end", "words", F.col("first.doc_id").alias("first_id")).distinct()
-    in_document = Window.partitionBy("doc_id").orderBy("unit")
-    runs = later.withColumn("run", F.col("unit") - F.dense_rank().over(in_document)).groupBy("doc_id", "run")
+    later = later.select("doc_id", "unit", "line", "start", "end", "words", F.col("first.doc_id").alias("first_id")).distinct()
+    # A line comes before the units that it holds.
+    in_document = Window.partitionBy("doc_id").orderBy("start", F.desc("end"))
+    line_end = F.max(F.when(F.col("line"), F.col("end"))).over(in_document)
+    later = later.withColumn("in_line", F.coalesce(line_end >= F.col("end"), F.lit(False))).where("unit IS NOT NULL")
+    run = F.col("unit") - F.dense_rank().over(in_document)
+    run_words = F.sum("words").over(Window.partitionBy("doc_id", "run"))
+    removed = later.withColumn("run", run).withColumn("run_words", run_words)
+    removed = removed.where(F.col("in_line") | (F.col("run_words") >= least_words))
     return (
-        runs.agg(
+        removed.withColumn("run", run)
+        .groupBy("doc_id", "run")
+        .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sum("words").alias("words"),
             F.min("first_id").alias("first_id"),
         )
-        .where(F.col("words") >= least_words)
         .drop("run")
     )
 
