@@ -179,6 +179,31 @@ def test_keys_keep_their_digits(spark):
         assert re.fullmatch(form, found[i]) and found[i] != keys[i]
 
 
+def test_national_phones_and_prefixed_keys(spark):
+    # Made-up numbers and keys, each with the form of its surrogate.
+    body = "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0eF1gH2"
+    private = {
+        "(415) 555-0134": r"\(\d{3}\) \d{3}-\d{4}",
+        "415-555-0134": r"\d{3}-\d{3}-\d{4}",
+        "030 12345678": r"0\d\d \d{8}",
+        "020 7946 0958": r"0\d\d \d{4} \d{4}",
+        "01 23 45 67 89": r"0\d(?: \d\d){4}",
+        "Tel.+49 30 1234567": r"Tel\.\+49 \d\d \d{7}",
+        "ghp_" + body: "ghp_[A-Za-z0-9]{36}",
+        "key-" + body: "key-[A-Za-z0-9]{36}",
+        "sk_live_" + body[:24]: "sk_live_[A-Za-z0-9]{24}",
+        "AKIA" + "Q7RS2TUV" * 2: "AKIA[A-Z0-9]{16}",
+    }
+    public = ["01-02-2024 12:30", "(1999) 123-130", "ISBN 0-306-40615-2", "ISSN 0378-5955", "1 234 567 890", "0.12345678901234", "img_20240102123456"]
+    texts = [*private, *public]
+    docs = spark.createDataFrame([(i, f"See {t}, please.") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {texts[r.doc_id]: r for r in replace_private(docs, "key").collect()}
+    for text, form in private.items():
+        assert re.fullmatch(f"See {form}, please\\.", found[text].text) and text not in found[text].text, found[text]
+        assert found[text].replaced == 1
+    assert [found[t].text for t in public] == [f"See {t}, please." for t in public]
+
+
 def test_later_mentions_of_a_name_agree(spark):
     # Made-up people.
     text = "Smith, says Mr John Smith (x@y.org), isn't Smithson. Smith's John met Mrs Ann Smith-Lee: Smith-Lee left. Smith"

@@ -21,18 +21,31 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 
 _NAME = r"\p{Lu}[\p{Ll}\p{M}]+(?:[-'’]\p{Lu}[\p{Ll}\p{M}]+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# Beginnings that mark a key, however short the rest is; surrogates keep them.
+_KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_(?:live|test)_|sk-(?:ant|proj)-)"
+# Numbers may follow a dot after a letter, as in "No.", but don't begin inside decimals, versions or file names.
+_APART = r"(?<![_%+-])(?<![^\p{L}]\.)"
+# National phone numbers: area code in brackets (no year), North American groups, leading zero with a longer area code
+# and 9 to 12 digits in all, and pairs of digits.
+_LOCAL_PHONES = (
+    r"(?:1[ .-]?)?\((?!(?:19|20)\d\d\))\d{2,5}\)[ .-]?(?=\d(?:[ .-]?\d){5,8}(?![ .-]?\d))\d{2,9}(?:[ .-]\d{2,5}){0,3}",
+    r"(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}",
+    r"(?=\d(?:[ /-]?\d){8,11}(?![ /-]?\d))0[1-9]\d{1,3}[ /-]\d{2,8}(?:[ -]\d{2,4}){0,3}",
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+)
 # What each kind looks like. Longer or stricter forms come first, as the first that fits wins.
 FORMS = {
-    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "name": rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {_NAME}(?: {_NAME}){{0,2}}",
-    "secret": r"(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{32,}+(?![\p{L}\p{N}])",
-    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
-    "ssn": r"\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"\d(?:[ -]?\d){12,18}(?!\d)",
+    "secret": rf"(?:{_KEY_PREFIX}[A-Za-z0-9_-]{{16,}}+|(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{{32,}}+)(?![\p{{L}}\p{{N}}])",
+    "iban": _APART + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "ip": rf"{_APART}{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "phone": r"(?<!\+)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    "ssn": _APART + r"\d{3}-\d{2}-\d{4}(?![\d-])",
+    "card": _APART + r"\d(?:[ -]?\d){12,18}(?!\d)",
+    "local phone": rf"{_APART}(?:{'|'.join(_LOCAL_PHONES)})(?![\p{{L}}\p{{N}}]|[.-]\d)",
 }
-_ANY = r"(?<![\p{L}\p{N}._%+-])(?:" + "|".join(FORMS.values()) + ")"
+_ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(FORMS.values()) + ")"
 
 _LETTERS = {
     "[a-z]": "abcdefghijklmnopqrstuvwxyz",
@@ -112,26 +125,27 @@ def _made_up_name(kind: Column, value: Column, digest: Column, attempt: Column)
 
 
 def _secret(value: Column, digest: Column) -> Column:
-    """Another key of the same length; one of hexadecimal digits stays hexadecimal, in the same case."""
+    """Another key of the same length and prefix; one of hexadecimal digits stays hexadecimal, in the same case."""
     drawn = F.substring(F.repeat(digest, (F.length(value) / 128).cast("int") + 1), F.lit(1), F.length(value))
     lower, upper = value.rlike("^[0-9a-f]+$"), value.rlike("^[0-9A-F]+$")
-    return F.when(lower, drawn).when(upper, F.upper(drawn)).otherwise(_same_form(value, digest))
+    prefix = F.length(F.regexp_extract(value, f"^{_KEY_PREFIX}", 0))
+    return F.when(lower, drawn).when(upper, F.upper(drawn)).otherwise(_same_form(value, digest, prefix))
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """What stands for an entity: another of its kind, drawn by a keyed digest.
 
-    Phones keep their country code, cards stay valid, hexadecimal keys stay hexadecimal, and mail goes to hosts below
+    Phones keep their country code or leading zero, cards stay valid, hexadecimal keys stay hexadecimal, and mail goes to hosts below
     the reserved domain ``example``.
     """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 512)
     octets = F.transform(F.split(value, r"\."), lambda _, i: (_draw(digest, i) % 254 + 1).cast("string"))
     mail = F.concat(_same_form(F.regexp_replace(value, r"\.[^.@]*$", ""), digest), F.lit(".example"))
-    country = F.length(F.regexp_extract(value, r"^\+\d{1,3}", 0))
+    country = F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}|\(?0)", 0))
     return (
         F.when(kind == "email", mail)
         .when(kind == "ip", F.array_join(octets, "."))
-        .when(kind == "phone", _same_form(value, digest, country))
+        .when(kind.isin("phone", "local phone"), _same_form(value, digest, country))
         .when(kind == "card", _card(value, digest))
         .when(kind == "secret", _secret(value, digest))
         .when(kind.isin("male", "female", "surname"), _made_up_name(kind, value, digest, attempt))
@@ -200,8 +214,9 @@ def _mentions(texts: Column, names: Column) -> Column:
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with surrogates for all private data, and ``replaced``, their number.
 
-    Detected are mail and IP addresses, phone, card, bank account and social security numbers, long keys of letters
-    and digits, and names after a title. Each word of such a name is also replaced wherever else the same text has it, so
+    Detected are mail and IP addresses, phone, card, bank account and social security numbers, keys with a known prefix
+    or of 32 or more letters and digits, and names after a title. A phone number without a country code needs brackets
+    or gaps, as unbroken digits may be any number. Each word of such a name is also replaced wherever else the same text has it, so
     that all mentions of a person agree. Texts without any, null and empty ones stay as they are. Repeated rows
     and ids, null ones too, are treated alike. Other columns are ignored.
     """
