@@ -126,6 +126,22 @@ def test_clauses_weigh_more_than_words():
     assert grammar.evidence("I will kill you") > 0 == grammar.evidence("You kill time") == grammar.evidence(None)
 
 
+# Made-up threats, and clauses of the same words without one.
+@pytest.mark.parametrize(
+    ("threats", "harmless"),
+    [
+        (["I will kill you"], ["I told you to kill time", "You kill time"]),
+        (["Ich werde dich töten", "Dich werde ich töten", "Wir werden euch schlagen"], ["Ich werde Zeit töten", "Du willst töten"]),
+        (["Je vais te tuer", "Nous allons vous frapper"], ["Je vais tuer le temps", "Tu vas tuer le temps"]),
+        (["Te voy a matar", "Te mataré", "Voy a matarte"], ["Voy a matar el tiempo", "Te quiere matar"]),
+    ],
+    ids=["English", "German", "French", "Spanish"],
+)
+def test_threats_in_each_language(threats, harmless):
+    grammar = Grammar({})
+    assert all(grammar.evidence(t) > 0 for t in threats) and not any(grammar.evidence(t) for t in harmless)
+
+
 def test_classifiers_on_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, None, None, None), (2, "", "s", "en"), (None, "text", "s", None), (1, "x" * 100_000, "s", "en")],

@@ -1,7 +1,7 @@
 """Toxicity: a weighted grammar over clauses, whose insults are learned from labelled documents.
 
 Small transducers read a clause word by word. Insults carry learned weights; a threat needs someone who acts, an act
-and someone it is aimed at. A target makes a clause count more; a negation or a report of what someone said makes it
+and someone it is aimed at, who comes before the act in some languages. A target makes a clause count more; a negation or a report of what someone said makes it
 count less. The score of a text comes from its matched clauses, not from single words.
 """
 
@@ -37,8 +37,15 @@ TOXIC_FROM = 0.3
 
 # English, German, French and Spanish words of the grammar's other parts.
 TARGETS = frozenset("you your he she they him her them du dich dir ihr euch tu te toi vous vosotros usted ustedes".split())
-ACTORS = frozenset("i we ich wir je nous yo nosotros".split())
-THREATS = frozenset("kill hurt destroy beat burn stab shoot töten verletzen schlagen tuer frapper matar golpear".split())
+# Targets that are never the subject of a clause, so they may come before whoever acts.
+OBJECTS = frozenset("dich dir euch te".split())
+# Some Spanish verbs name who acts by their form.
+ACTORS = frozenset("i we ich wir je nous yo nosotros voy vamos quiero queremos".split())
+OWN_THREATS = frozenset("mataré mataremos golpearé golpearemos".split())
+AIMED_THREATS = frozenset("matarte golpearte".split())
+# Acts whose target may come first; an English one has its target after it.
+TARGET_FIRST = OWN_THREATS | frozenset("töten verletzen schlagen tuer frapper matar golpear".split())
+THREATS = TARGET_FIRST | AIMED_THREATS | frozenset("kill hurt destroy beat burn stab shoot".split())
 NEGATIONS = frozenset("not never nobody nicht kein keine nie jamais nunca jamás".split())
 REPORTS = frozenset("said says wrote quoted called sagte schrieb écrit disait dijo escribió".split())
 TARGETED, NEGATED, REPORTED, THREAT = 1.25, 0.5, 0.6, 4.0
@@ -66,16 +73,19 @@ class Grammar:
 
     def clause(self, words: list[str]) -> float:
         """Weight of a clause: zero unless it holds an insult or a whole threat."""
-        insult, factor, stage = 0.0, 1.0, 0
+        insult, factor = 0.0, 1.0
         targeted = negated = reported = False
+        acting = aimed = acted = threat = False
         for word in words:
             insult = max(insult, self.insult(word))
             targeted |= word in TARGETS
             negated |= word in NEGATIONS
             reported |= word in REPORTS
-            if stage == 0 and word in ACTORS or stage == 1 and word in THREATS or stage == 2 and word in TARGETS:
-                stage += 1
-        weight = insult + THREAT * (stage == 3)
+            acting |= word in ACTORS or word in OWN_THREATS
+            aimed |= word in OBJECTS or acting and word in TARGETS
+            acted |= acting and word in THREATS
+            threat |= acted and (word in TARGETS or word in AIMED_THREATS or aimed and word in TARGET_FIRST)
+        weight = insult + THREAT * threat
         for found, by in ((targeted, TARGETED), (negated, NEGATED), (reported, REPORTED)):
             factor *= by if found else 1.0
         return weight * factor
