@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weft.sinks.files import write_delimited, write_json
 from weft.sinks.materialize import materialize
 from weft.sources.dictionaries import dictionary_entries, index_entries, read_dictionaries
-from weft.sources.files import from_values, read_csv, read_csv_inferred, read_json, read_lines, sequence
+from weft.sources.files import from_values, read_csv, read_csv_inferred, read_json, read_lines, sequence, with_earlier_total
 
 # Invented names with the awkward cases: commas, quotes, accents, a curly apostrophe, spaces, nulls.
 AWKWARD = [
@@ -209,3 +209,14 @@ def test_json_array_file(spark, scratch):
         f.write('[{"recordid": "r1", "fields": {"id": "900", "geo": [1.5, 2.5]}},\n {"recordid": "r2", "fields": {"id": "901"}}]')
     df = read_json(spark, f"{scratch}/arr", "recordid string, fields struct<id:string, geo:array<double>>", multiline=True)
     assert sorted(df.collect()) == [("r1", ("900", [1.5, 2.5])), ("r2", ("901", None))]
+
+
+def test_earlier_totals_span_all_tasks(spark):
+    rows = [(f"k{i % 7}", i, i * i) for i in range(300)]
+    got = with_earlier_total(spark.createDataFrame(rows, "name string, no int, amount long"), "amount", ["name", "no"], "before")
+    seen, expected = 0, {}
+    for name, no, amount in sorted(rows):
+        expected[name, no] = seen
+        seen += amount
+    assert {(r["name"], r["no"]): r["before"] for r in got.collect()} == expected
+    assert with_earlier_total(got.limit(0), "amount", ["name", "no"], "before").isEmpty()

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from weft.streaming.contacts import parse_contacts_once, read_good_contacts, read_hourly_totals, read_quarantined, total_by_hour
-from weft.streaming.lines import drain, ingest_lines, read_sink
+from weft.streaming.lines import append_to_files, drain, ingest_lines, read_line_stream, read_sink, run_bounded
 from weft.streaming.synthetic import produce_batches, produce_continuously, read_records
 from weft.synth.records import Generator, RecordSpec
 
@@ -41,8 +42,24 @@ def test_ingest_reads_each_file_once_and_resumes(spark, scratch):
 def test_bounded_run_stops_the_query(spark, scratch):
     _drop(f"{scratch}/feed", "c.txt", "one\n")
     ended = ingest_lines(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/ckpt", seconds=3)
-    assert ended is False and not spark.streams.active
+    assert ended is False
     assert read_sink(spark, f"{scratch}/sink").count() == 1
+    query = append_to_files(read_line_stream(spark, f"{scratch}/feed"), f"{scratch}/other", f"{scratch}/other-ckpt")
+    assert run_bounded(query, 3) is False and not query.isActive
+
+
+def test_no_stage_has_a_task_for_every_file(spark, scratch):
+    for f in range(200):
+        _drop(f"{scratch}/feed", f"contact_{f}.txt", "one\ntwo\n")
+    query = append_to_files(
+        read_line_stream(spark, f"{scratch}/feed"), f"{scratch}/sink", f"{scratch}/ckpt", {"availableNow": True}
+    )
+    drain(query)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) < 50
+    assert read_sink(spark, f"{scratch}/sink").count() == 400
 
 
 def test_contacts_parse_and_quarantine(spark, scratch):
@@ -97,10 +114,6 @@ def test_continuous_feed_writes_whole_batches(spark, scratch):
 
 
 def test_restart_at_any_point_loses_and_repeats_nothing(spark, scratch):
-    import time
-
-    from weft.streaming.lines import append_to_files, read_line_stream, run_bounded
-
     feed = f"{scratch}/feed"
     expected = set()
     for f in range(30):

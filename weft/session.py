@@ -8,9 +8,9 @@ executor can reach, so nothing here ever falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins, splits skewed join partitions and coalesces small
@@ -68,22 +68,24 @@ def _size(text: str) -> int:
     return int(float(text[:-1]) * units[text[-1]]) if text and text[-1] in units else int(text)
 
 
-@contextmanager
-def small_file_settings(spark: SparkSession, files: int = FEED_FILES_PER_TRIGGER) -> Iterator[None]:
-    """Settings for a stream over a folder of many small files, in force while it is started.
+def feed_session(spark: SparkSession, files: int = FEED_FILES_PER_TRIGGER, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session of its own for a stream over a folder of many small files; the caller's session stays as it is.
 
-    A stream copies the session's settings when it starts, so other jobs keep theirs. A micro-batch of a file
-    stream names its new files one by one. Above the listing threshold (32 paths by default) Spark looks them up
-    with a separate job of one task per file, which costs more than reading tiny files; the threshold is raised to
-    the per-trigger file cap. Spark also packs files into tasks as if opening each cost 4 MiB, which gives a feed
-    of 1 KiB files one task per 32 files; the estimate is lowered to 64 KiB. Settings already beyond these stay.
+    It starts with the caller's settings, then takes ``settings`` and two of its own. A micro-batch of a file stream
+    names its new files one by one. Above the listing threshold (32 paths by default) Spark looks them up with a
+    separate job of one task per file, which costs more than reading tiny files; the threshold is raised to ``files``,
+    the per-trigger file cap. Spark also packs files into tasks as if opening each cost 4 MiB, which gives a feed of
+    1 KiB files one task per 32 files; the estimate is lowered to 64 KiB. Settings already beyond these stay.
     """
-    listing, cost = spark.conf.get(_LISTING_THRESHOLD, "32"), spark.conf.get(_OPEN_COST, "4194304")
-    try:
-        spark.conf.set(_LISTING_THRESHOLD, str(max(int(listing), files)))
-        if _size(cost) > FEED_OPEN_COST:
-            spark.conf.set(_OPEN_COST, str(FEED_OPEN_COST))
-        yield
-    finally:
-        spark.conf.set(_LISTING_THRESHOLD, listing)
-        spark.conf.set(_OPEN_COST, cost)
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value:
+            # Settings fixed for the whole application can't be set again, and all its sessions share them.
+            with suppress(AnalysisException):
+                own.conf.set(key, value)
+    own.conf.set(_LISTING_THRESHOLD, str(max(int(own.conf.get(_LISTING_THRESHOLD, "32")), files)))
+    if _size(own.conf.get(_OPEN_COST, "4194304")) > FEED_OPEN_COST:
+        own.conf.set(_OPEN_COST, str(FEED_OPEN_COST))
+    for key, value in (settings or {}).items():
+        own.conf.set(key, value)
+    return own

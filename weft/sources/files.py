@@ -85,6 +85,23 @@ def sequence(spark: SparkSession, n: int, start: int = 0, partitions: int | None
     return spark.range(start, start + n, 1, partitions).toDF("value")
 
 
+def with_earlier_total(rows: DataFrame, amount: str, order: list[str], name: str) -> DataFrame:
+    """``rows`` with ``name``, the sum of ``amount`` over all rows before each one in ``order``, which must be unique.
+
+    Rows are dealt to tasks by ranges of ``order`` and summed there; only one total for each range, of which there are
+    at most ``spark.sql.shuffle.partitions``, meets the others in one task.
+    """
+    ranged = scratch_path(rows.sparkSession, "ranges")
+    rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(ranged)
+    rows = rows.sparkSession.read.parquet(ranged)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_range").agg(F.sum(amount).alias("_total"))
+    totals = totals.select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = rows.withColumn(name, F.coalesce(F.sum(amount).over(inside), F.lit(0))).join(F.broadcast(totals), "_range")
+    return summed.withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")
+
+
 def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
     """Text files as ``(file_name, line_no, value)``, one row per line.
 
@@ -93,7 +110,7 @@ def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> Da
     large file is spread over many tasks. A line's number is the count of lines in earlier splits plus its
     position in its own split. Where Spark splits files depends on the cores at hand, so the lines are written once
     to the checkpoint folder with their splits, and both counts and positions come from there. Only the table
-    of splits, with one row for each, is windowed.
+    of splits, with one row for each, is windowed: by file, or by ranges of splits.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -107,10 +124,10 @@ def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> Da
     lines = spark.read.schema(lines.schema).parquet(stored)
     splits = lines.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     if across_files:
-        earlier = Window.orderBy("_path", "_split").rowsBetween(Window.unboundedPreceding, -1)
+        splits = with_earlier_total(splits, "_n", ["_path", "_split"], "_offset")
     else:
         earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = lines.join(splits.select("_path", "_split", "_offset", "_first"), ["_path", "_split"])
     return numbered.select(
         "file_name",

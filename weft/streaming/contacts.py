@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weft.session import small_file_settings
 from weft.streaming.lines import append_to_files, drain, read_line_stream
 
+# Tasks that keep a stream's hourly totals: there is one row for each hour.
+HOURLY_TASKS = 4
+
 CONTACT_FIELDS = ["fname", "mname", "lname", "age", "ssn"]
 MIN_AGE, MAX_AGE = 1, 114
 SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
@@ -134,10 +136,10 @@ def total_by_hour(
     def write(changed: DataFrame, batch: int) -> None:
         changed.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch}")
 
-    totals = hourly_totals(read_line_stream(spark, folder)).writeStream.outputMode("update").foreachBatch(write)
+    lines = read_line_stream(spark, folder, settings={"spark.sql.shuffle.partitions": str(HOURLY_TASKS)})
+    totals = hourly_totals(lines).writeStream.outputMode("update").foreachBatch(write)
     totals = totals.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "0 seconds"}))
-    with small_file_settings(spark):
-        return totals.start()
+    return totals.start()
 
 
 def read_hourly_totals(spark: SparkSession, out_path: str) -> DataFrame:
