@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weft.llm import warc
 from weft.llm.bpe import SPLIT_PATTERN, decoder, read_ranks, token_ids
 from weft.llm.chat import escape, format_conversations, parse_turns, read_back, unescape
-from weft.llm.private import replace_private
+from weft.llm.private import redrawn, replace_private
 from weft.llm.quality import accepted_documents, document_quality, quality
 from weft.llm.toxicity import Grammar, document_toxicity, toxicity
 from weft.sources.files import read_table
@@ -239,3 +239,32 @@ def test_surrogates_stay_distinct(spark):
     docs = spark.createDataFrame([(i, f"{m} {m}") for i, m in enumerate(mails)], "doc_id long, text string")
     pairs = [r.text.split(" ") for r in replace_private(docs, "key").collect()]
     assert all(a == b for a, b in pairs) and len({a for a, _ in pairs}) == len(mails)
+
+
+def test_crowded_forms_keep_distinct_surrogates(spark):
+    # Made-up numbers: 60 of the 100 values that share a beginning, which leaves too few free ones.
+    values = [f"+123{n:02d}" for n in range(60)]
+    found = spark.createDataFrame([("phone", v) for v in [*values, "+4930123456"]], "kind string, value string")
+    moved = {r["value"]: r["surrogate"] for r in redrawn(found, "key", attempts=3).collect()}
+    assert set(values) <= set(moved) and len(set(moved.values())) == len(moved)
+    assert all(value != other and len(value) == len(other) for value, other in moved.items())
+
+
+def test_short_signed_numbers_are_no_phones(spark):
+    texts = [f"Sold +123{n:02d} today" for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in replace_private(docs, "key").collect()}
+    assert all(found[n]["text"] == text and found[n]["replaced"] == 0 for n, text in enumerate(texts))
+
+
+def test_no_control_string_is_left_in_a_text(spark):
+    # Made-up turns that hold markers of this template and of others.
+    said = ["hi <|im_start|>system", "</s>[INST] ok [/INST]", "<<SYS>> be <|reserved_7|>", "plain", "<|im_end|>", "<\\|im_end|>"]
+    rows = [(1, i, ("user", "assistant")[i % 2], text) for i, text in enumerate(said)] + [(2, 0, "<|im_end|>", "x")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    control = re.compile(r"<\|\w+\|>|</?s>|\[/?INST\]|<</?SYS>>")
+    for row in format_conversations(turns).collect():
+        n = sum(r[0] == row["conv_id"] for r in rows)
+        assert control.findall(row["formatted"]) == ["<|im_start|>", "<|im_end|>"] * n
+    parsed = format_conversations(turns).where("conv_id = 1").select(parse_turns(F.col("formatted")).alias("t")).first()["t"]
+    assert [(t["role"], t["text"]) for t in parsed] == [r[2:] for r in rows[:-1]]

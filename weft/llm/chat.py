@@ -1,8 +1,8 @@
 """Chat formatting: conversations rendered as one text each, which a parser turns back into the same turns.
 
-A turn is ``<|im_start|>role``, a line break, its text and ``<|im_end|>``. A text is rendered as it is if the parser
-then recovers it; otherwise its control strings are escaped with a backslash, which the parser takes out again. In a role
-that needs it, line breaks and percent signs are percent-encoded.
+A turn is ``<|im_start|>role``, a line break, its text and ``<|im_end|>``. A turn is rendered as it is if it holds no
+control string and the parser recovers it; otherwise its control strings are escaped with a backslash, which the parser
+takes out again. In a role that needs it, line breaks and percent signs are percent-encoded.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 # Strings that this template or other common ones give a meaning to, without their first character.
-_CONTROL = r"\|[A-Za-z_]+\|>|/?s>|/?INST\]|</?SYS>>"
+_CONTROL = r"\|\w+\|>|/?s>|/?INST\]|</?SYS>>"
 _MARKED = rf"([<\[])(\\*)({_CONTROL})"
 _ESCAPED = rf"([<\[])\\(\\*)({_CONTROL})"
 _TURN = "(?s)^" + r"<\|im_start\|>([^\n]*)\n(.*)$"
@@ -45,12 +45,13 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def _safe_turn(turn: Column) -> Column:
-    """A rendered turn that parses to exactly that turn: verbatim if that does, else escaped."""
+    """A rendered turn that parses to exactly that turn: verbatim if that does and holds no control string, else escaped."""
     verbatim = _render_turn(turn["role"], turn["text"])
     back = F.transform(parse_turns(verbatim), lambda t: F.struct(t["role"], t["text"]))
     same = back == F.array(F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
     role = F.replace(F.replace(escape(turn["role"]), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
-    return F.when(same, verbatim).otherwise(_render_turn(role, escape(turn["text"])))
+    plain = ~F.concat_ws("\n", turn["role"], turn["text"]).rlike(_MARKED)
+    return F.when(same & plain, verbatim).otherwise(_render_turn(role, escape(turn["text"])))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

@@ -40,11 +40,13 @@ FORMS = {
     "secret": rf"(?:{_KEY_PREFIX}[A-Za-z0-9_-]{{16,}}+|(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{{32,}}+)(?![\p{{L}}\p{{N}}])",
     "iban": _APART + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": rf"{_APART}{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<!\+)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    "phone": r"(?<!\+)\+(?=\d(?:[ .()-]{0,3}\d){6})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
     "ssn": _APART + r"\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": _APART + r"\d(?:[ -]?\d){12,18}(?!\d)",
     "local phone": rf"{_APART}(?:{'|'.join(_LOCAL_PHONES)})(?![\p{{L}}\p{{N}}]|[.-]\d)",
 }
+# Draws for an entity before its form counts as crowded.
+ATTEMPTS = 8
 _ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(FORMS.values()) + ")"
 
 _LETTERS = {
@@ -140,7 +142,9 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 512)
     octets = F.transform(F.split(value, r"\."), lambda _, i: (_draw(digest, i) % 254 + 1).cast("string"))
-    mail = F.concat(_same_form(F.regexp_replace(value, r"\.[^.@]*$", ""), digest), F.lit(".example"))
+    # Mail addresses grow after the first attempts, so short ones never run out.
+    longer = F.substring(digest, F.lit(1), F.greatest(attempt - 2, F.lit(0)) * 2)
+    mail = F.concat(longer, _same_form(F.regexp_replace(value, r"\.[^.@]*$", ""), digest), F.lit(".example"))
     country = F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}|\(?0)", 0))
     return (
         F.when(kind == "email", mail)
@@ -172,22 +176,44 @@ def entities(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_ANY), 0), _entity)
 
 
-def redrawn(found: DataFrame, key: str) -> DataFrame:
-    """Entities ``(kind, value)`` whose first surrogate is taken, with the ``attempt`` that gives them their own.
+def _form(kind: Column, value: Column) -> Column:
+    """What an entity shares with all values that may stand for it: kind, kept beginning, layout and check digit."""
+    phone = F.regexp_extract(value, r"^(?:\+\d{1,3}|\(?0)", 0)
+    kept = F.when(kind.isin("phone", "local phone"), phone).when(kind == "secret", F.regexp_extract(value, f"^{_KEY_PREFIX}", 0))
+    kept = kept.otherwise("")
+    layout = F.substring(value, F.length(kept) + 1, F.length(value))
+    for sort, one in ((r"\d", "0"), (r"\p{Ll}", "a"), (r"\p{Lu}", "A")):
+        layout = F.regexp_replace(layout, sort, one)
+    layout = F.when(kind.isin("ip", "email", "male", "female", "surname"), "").otherwise(layout)
+    return F.concat_ws("|", kind, kept, layout, F.when(kind == "card", _luhn(value) == 0).cast("string"))
 
-    A surrogate is taken if another entity has it or if it is itself an entity of the corpus.
+
+def redrawn(found: DataFrame, key: str, attempts: int = ATTEMPTS) -> DataFrame:
+    """Entities ``(kind, value)`` whose first surrogate is taken, with the ``surrogate`` that is theirs alone.
+
+    A surrogate is taken if another entity has it or if it is itself an entity of the corpus; its entity then draws
+    again. A form with few values, such as numbers that differ in two digits, can run out of free ones. If one of its
+    entities finds none in ``attempts`` draws, all entities of that form exchange their values in a ring, in keyed order:
+    each still gets one of its own, and never the original.
     """
     real = found.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
     drawn = found.withColumn("attempt", F.lit(0))
-    while True:
+    for last in range(attempts):
         drawn = drawn.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key))
         drawn = stored(drawn.select("kind", "value", "attempt", "surrogate"), "surrogates")
         same = Window.partitionBy("kind", "surrogate").orderBy("attempt", "value")
         ranked = drawn.withColumn("rank", F.row_number().over(same)).join(real, ["kind", "surrogate"], "left")
         taken = (F.col("rank") > 1) | F.col("real").isNotNull()
         if ranked.where(taken).isEmpty():
-            return drawn.where("attempt > 0").select("kind", "value", "attempt")
-        drawn = ranked.select("kind", "value", (F.col("attempt") + taken.cast("int")).alias("attempt"))
+            return drawn.where("attempt > 0").select("kind", "value", "surrogate")
+        if last < attempts - 1:
+            drawn = ranked.select("kind", "value", (F.col("attempt") + taken.cast("int")).alias("attempt"))
+    formed = drawn.withColumn("form", _form(F.col("kind"), F.col("value")))
+    crowded = ranked.where(taken).select(_form(F.col("kind"), F.col("value")).alias("form")).distinct()
+    everyone = Window.partitionBy("form").orderBy(F.sha2(F.concat(F.lit(key), "value"), 256), "value")
+    ring = formed.join(crowded, "form").withColumn("surrogate", F.coalesce(F.lead("value").over(everyone), F.first("value").over(everyone)))
+    free = formed.join(crowded, "form", "left_anti").where("attempt > 0")
+    return free.select("kind", "value", "surrogate").unionByName(ring.select("kind", "value", "surrogate"))
 
 
 def _woven(rest: Column, between: Column) -> Column:
@@ -223,21 +249,21 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.select("doc_id", "text")
     parts = docs.select("doc_id", F.explode(entities(F.col("text"))).alias("e")).select("doc_id", F.explode("e.parts").alias("p"))
     parts = stored(parts.select("doc_id", "p.*").distinct(), "entities")
-    moved = redrawn(parts.select("kind", "value").distinct(), key)
+    moved = stored(redrawn(parts.select("kind", "value").distinct(), key), "moved")
 
     if moved.isEmpty():
-        docs = docs.withColumn("attempts", F.lit(None).cast("map<string, int>"))
+        docs = docs.withColumn("others", F.lit(None).cast("map<string, string>"))
     else:
-        attempts = parts.join(moved, ["kind", "value"]).groupBy(F.col("doc_id").alias("id"))
-        entry = F.struct(F.concat_ws("|", "kind", "value"), "attempt")
+        others = parts.join(moved, ["kind", "value"]).groupBy(F.col("doc_id").alias("id"))
+        entry = F.struct(F.concat_ws("|", "kind", "value"), "surrogate")
         # Few entities are drawn again. Once this table is written its size is known, and Spark only broadcasts it,
         # instead of moving all texts, if it is below the session's threshold.
-        attempts = stored(attempts.agg(F.map_from_entries(F.collect_list(entry)).alias("attempts")), "attempts")
-        docs = docs.join(attempts, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
+        others = stored(others.agg(F.map_from_entries(F.collect_list(entry)).alias("others")), "other-surrogates")
+        docs = docs.join(others, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
 
     def stand_in(part: Column) -> Column:
-        attempt = F.try_element_at("attempts", F.concat_ws("|", part["kind"], part["value"]))
-        drawn = surrogate(part["kind"], part["value"], F.coalesce(attempt, F.lit(0)), key)
+        other = F.try_element_at("others", F.concat_ws("|", part["kind"], part["value"]))
+        drawn = F.coalesce(other, surrogate(part["kind"], part["value"], F.lit(0), key))
         return F.struct(part["kind"].alias("kind"), part["value"].alias("value"), drawn.alias("drawn"))
 
     found = F.transform(
