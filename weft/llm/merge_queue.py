@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from weft.llm.bpe import SPLIT_PATTERN
 from weft.sources.files import read_table
 
-# Distinct words a task remembers before it starts anew.
-REMEMBERED_WORDS = 200_000
+# Distinct words a task remembers, about 200 bytes each, before it starts anew.
+REMEMBERED_WORDS = 600_000
 # Ids that are handed on at a time, and characters above which a text is split word by word.
 BLOCK_IDS = 500_000
 LONG_TEXT = 1_000_000
@@ -55,33 +55,35 @@ class Merges:
 
     def encode(self, word: bytes) -> list[int]:
         """The ids of one word."""
-        rank_of, end = self.ranks.get, len(word)
-        # Symbols that were merged into their left neighbour, and the place after the last one, hold -1.
-        symbols = [*map(self.first_ids.__getitem__, word), -1]
-        after, before = list(range(1, end + 2)), list(range(-1, end))
-        queue = []
-        for at in range(end - 1):
-            rank = rank_of(symbols[at] << 32 | symbols[at + 1])
-            if rank is not None:
-                queue.append(rank << 32 | at)
+        rank_of, made, end = self.ranks.get, self.made, len(word)
+        symbols = list(map(self.first_ids.__getitem__, word))
+        # The rank of the pair that begins at each symbol; -1 if it can't merge or the symbol is gone.
+        ranks = [rank_of(left << 32 | right, -1) for left, right in zip(symbols, symbols[1:])]
+        ranks.append(-1)
+        queue = [rank << 32 | at for at, rank in enumerate(ranks) if rank >= 0]
+        if not queue:
+            return symbols
         heapq.heapify(queue)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         while queue:
             entry = heapq.heappop(queue)
             rank, at = entry >> 32, entry & 0xFFFFFFFF
-            right = after[at]
-            if symbols[at] < 0 or rank_of(symbols[at] << 32 | symbols[right]) != rank:
+            if ranks[at] != rank:
                 continue
-            symbols[at], symbols[right] = self.made[rank], -1
-            right = after[at] = after[right]
+            gone = after[at]
+            merged = symbols[at] = made[rank]
+            symbols[gone] = ranks[gone] = rank = -1
+            right = after[at] = after[gone]
             if right < end:
                 before[right] = at
-                rank = rank_of(symbols[at] << 32 | symbols[right])
-                if rank is not None:
+                rank = rank_of(merged << 32 | symbols[right], -1)
+                if rank >= 0:
                     heapq.heappush(queue, rank << 32 | at)
+            ranks[at] = rank
             left = before[at]
             if left >= 0:
-                rank = rank_of(symbols[left] << 32 | symbols[at])
-                if rank is not None:
+                rank = ranks[left] = rank_of(symbols[left] << 32 | merged, -1)
+                if rank >= 0:
                     heapq.heappush(queue, rank << 32 | left)
         return [symbol for symbol in symbols if symbol >= 0]
 
