@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.sqlcheck import compare, duck
-from weft.plans import catalog, estimates, feeds, monitoring, people, synthetic, venues
+from weft.plans import catalog, estimates, feeds, history, monitoring, people, search, synthetic, venues
 
 JOBS = [
     (venues.tag_flat_venues, venues.TAGGED_FLAT_VENUES_SQL),
@@ -29,6 +29,11 @@ JOBS = [
     (venues.names_by_position, venues.NAMES_BY_POSITION_SQL),
     (venues.venue_source_profile, venues.VENUE_SOURCE_PROFILE_SQL),
     (venues.latest_nested_venues, venues.LATEST_NESTED_VENUES_SQL),
+    (venues.venue_neighbours, venues.VENUE_NEIGHBOURS_SQL),
+    (history.venues_as_of, history.VENUES_AS_OF_SQL),
+    (history.venue_changes, history.VENUE_CHANGES_SQL),
+    (search.book_search, search.BOOK_SEARCH_SQL),
+    (estimates.state_rate_rollup, estimates.STATE_RATE_ROLLUP_SQL),
     (monitoring.feed_late_files, monitoring.LATE_FILES_SQL),
     (monitoring.feed_age_histogram, monitoring.AGE_HISTOGRAM_SQL),
     (catalog.catalog_by_author, catalog.CATALOG_BY_AUTHOR_SQL),

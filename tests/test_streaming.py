@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 import time
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from weft.streaming.contacts import parse_contacts_once, read_good_contacts, read_hourly_totals, read_quarantined, total_by_hour
 from weft.streaming.lines import append_to_files, drain, ingest_lines, read_line_stream, read_sink, run_bounded
 from weft.streaming.synthetic import produce_batches, produce_continuously, read_records
+from weft.streaming.timeline import BURSTS, HOUR, follow_bursts, follow_repeats, merge_bursts, read_bursts, read_repeats
 from weft.synth.records import Generator, RecordSpec
 
 
@@ -174,3 +176,60 @@ def test_hourly_totals_survive_restarts_and_late_files(spark, scratch):
         (dt.datetime(1970, 1, 1, 2), 1, 1, 0, 1),
         (None, 1, 1, 0, 1),
     }
+
+
+# Made-up contact lines: good ones with a number each, and one broken line of each kind.
+GOOD = ["Ann,,Lee,30,000-00-0001", "Bo,,Lee,31,000-00-0002"]
+FEED = {
+    f"contact_{100 * HOUR}.txt": [*GOOD, "short"],
+    f"contact_{102 * HOUR - 1}.txt": [GOOD[0], "a,b,c,0,000-00-0000"],
+    f"contact_{104 * HOUR - 1}.txt": [GOOD[0], GOOD[0]],
+    f"contact_{103 * HOUR}.txt": [GOOD[1], "a,b,c,9,x"],
+    f"contact_{300 * HOUR}.txt": [GOOD[0]],
+    f"contact_{301 * HOUR}.txt": [GOOD[0], ""],
+    "notes.txt": [GOOD[0]],
+}
+
+
+def _follow(spark, scratch, follow, read, waves):
+    run = tempfile.mkdtemp(dir=scratch)
+    for wave in waves:
+        for name in wave:
+            _drop(f"{run}/feed", name, "".join(f"{line}\n" for line in FEED[name]))
+        drain(follow(spark, f"{run}/feed", f"{run}/out", f"{run}/ckpt", {"availableNow": True}))
+    return {tuple(row) for row in read(spark, f"{run}/out").collect()}
+
+
+def _orders():
+    names = list(FEED)
+    # All at once; one by one; a late file that joins two bursts; nothing new but a file of another name.
+    return [[names], [[name] for name in names], [[names[0], names[2]], [names[1], names[3]], names[4:]], [["notes.txt"], names[:6]]]
+
+
+def test_bursts_do_not_depend_on_arrival_or_restarts(spark, scratch):
+    def at(millis):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis)
+
+    expected = {
+        ("good", at(100 * HOUR), at(104 * HOUR - 1), 4, 6), ("good", at(300 * HOUR), at(301 * HOUR), 2, 2),
+        ("fields", at(100 * HOUR), at(100 * HOUR), 1, 1), ("fields", at(301 * HOUR), at(301 * HOUR), 1, 1),
+        ("age", at(102 * HOUR - 1), at(102 * HOUR - 1), 1, 1), ("ssn", at(103 * HOUR), at(103 * HOUR), 1, 1),
+    }
+    for waves in _orders():
+        assert _follow(spark, scratch, follow_bursts, read_bursts, waves) == expected
+
+
+def test_bursts_two_hours_apart_stay_apart(spark):
+    rows = [("good", t, t, 1, 1) for t in (0, 2 * HOUR - 1, 4 * HOUR - 2, 6 * HOUR - 2)] + [("good", 1, 2 * HOUR, 1, 5)]
+    merged = merge_bursts(spark.createDataFrame(rows, BURSTS), 2 * HOUR)
+    assert {tuple(r) for r in merged.collect()} == {("good", 0, 4 * HOUR - 2, 4, 8), ("good", 6 * HOUR - 2, 6 * HOUR - 2, 1, 1)}
+
+
+def test_repeats_do_not_depend_on_arrival_or_restarts(spark, scratch):
+    first, second, third, other, late, last = list(FEED)[:6]
+    expected = {
+        (second, 1, "000-00-0001", first, 1, 2 * HOUR - 1), (third, 1, "000-00-0001", second, 1, 2 * HOUR),
+        (third, 2, "000-00-0001", third, 1, 0), (last, 1, "000-00-0001", late, 1, HOUR),
+    }
+    for waves in _orders():
+        assert _follow(spark, scratch, follow_repeats, read_repeats, waves) == expected

@@ -107,3 +107,9 @@ def from_parts(parts: Column | str) -> Column:
 def format_date(d: Column | str, pattern: str) -> Column:
     """Render a date as text with a Spark datetime pattern; null stays null."""
     return F.date_format(_col(d), pattern)
+
+
+def utc(c: Column | str) -> Column:
+    """A point in time as the clock showed it in UTC (``timestamp_ntz``), whatever the session's time zone."""
+    seconds = F.unix_micros(_col(c)).cast("decimal(20,0)") / 1_000_000
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

@@ -7,7 +7,7 @@ one global aggregate.
 
 Run from the command line to evaluate the amplified table in full and print its row count::
 
-    python -m weft.plans.estimates rates.csv --mode full
+    python -m weft interval-midpoint rates.csv --mode full
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from weft.operators.functional import map_rows
 from weft.operators.summary import hit_ratio
 from weft.operators.unions import replicate, union_all
 from weft.plans.sql import to_double as sql_double
+from weft.session import scratch_path
+from weft.sinks.files import write_and_reload
 from weft.sinks.materialize import materialize
 from weft.sources.files import read_csv, read_table
 
@@ -233,3 +235,69 @@ SELECT a.c AS combined_fips_code, a.year, a.estimates, a.midpoint, b.year AS pre
 FROM y a LEFT JOIN y b ON b.c = a.c AND b.year =
      (SELECT max(year) FROM y e WHERE e.c = a.c AND e.year < a.year AND e.midpoint IS NOT NULL)
 """
+
+
+# Shares of a state's counties for which a quantile is given.
+QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
+# Size of a quantile summary: ranks are off by about 0.1 per cent; summaries of fewer values are exact.
+SUMMARY_SIZE = 2000
+
+
+def pooled_rates(estimates: DataFrame) -> DataFrame:
+    """Rates per year for each county, each state and the nation, weighted by the precision of their estimates.
+
+    An estimate counts if its rate and bounds are numbers and the lower bound is below the upper one. Its weight is one over
+    the square of half its interval. Every area with a row in a year has a result; without estimates its rate is null.
+    Rows are summed by county first, so only those sums are repeated for the three levels.
+    """
+    rows = typed_bounds(estimates).withColumn("value", to_double(RATE)).withColumn("half", half_width("lcl", "ucl"))
+    counts = (F.abs("value") < float("inf")) & (F.col("lcl") < F.col("ucl")) & (F.col("half") < float("inf"))
+    weight = F.when(counts, 1 / (F.col("half") * F.col("half")))
+    counties = rows.groupBy("year", "state_fips_code", "combined_fips_code").agg(
+        F.count(weight).alias("estimates"), F.sum(weight).alias("weight"), F.sum(weight * F.col("value")).alias("weighted")
+    )
+    county, state = F.col("combined_fips_code"), F.col("state_fips_code")
+    levels = [("county", county), ("state", state), ("nation", F.lit(None).cast("string"))]
+    area = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), code.alias("code")) for level, code in levels]))
+    areas = counties.withColumn("area", area).groupBy("year", "area.level", "area.code")
+    return areas.agg(
+        F.sum("estimates").alias("estimates"),
+        (F.sum("weighted") / F.sum("weight")).alias("rate"),
+        (1 / F.sqrt(F.sum("weight"))).alias("half_width"),
+    )
+
+
+def rate_summaries(estimates: DataFrame) -> DataFrame:
+    """One mergeable summary of the county rates for each state and year: ``state_fips_code``, ``year``, ``summary``."""
+    rows = estimates.withColumn("value", to_double(RATE)).where(F.abs("value") < float("inf"))
+    return rows.groupBy("state_fips_code", "year").agg(F.kll_sketch_agg_double("value", F.lit(SUMMARY_SIZE)).alias("summary"))
+
+
+def quantiles_of(summaries: DataFrame, shares: tuple[float, ...] = QUANTILES) -> DataFrame:
+    """Quantiles for each state and year, and for all years of a state (``year`` null), from their summaries alone."""
+    whole = summaries.groupBy("state_fips_code").agg(F.kll_merge_agg_double("summary", F.lit(SUMMARY_SIZE)).alias("summary"))
+    whole = whole.select("state_fips_code", F.lit(None).cast("string").alias("year"), "summary")
+    every = summaries.select("state_fips_code", "year", "summary").unionByName(whole)
+    cells = [F.struct(F.lit(p).alias("p"), F.kll_sketch_get_quantile_double("summary", F.lit(p)).alias("rate")) for p in shares]
+    every = every.withColumn("estimates", F.kll_sketch_get_n_double("summary")).withColumn("cell", F.explode(F.array(*cells)))
+    return every.select("state_fips_code", "year", "cell.p", "estimates", "cell.rate")
+
+
+def state_rate_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """The county rates of each year pooled by county, state and nation."""
+    return pooled_rates(read_table(spark, tables, "rate_estimates"))
+
+
+def rate_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The spread of county rates per state. The yearly summaries are written once; all results come from them."""
+    summaries = rate_summaries(read_table(spark, tables, "rate_estimates"))
+    return quantiles_of(write_and_reload(spark, summaries, scratch_path(spark, "rate-summaries")))
+
+
+STATE_RATE_ROLLUP_SQL = f"""
+WITH e AS (SELECT *, CASE WHEN {_LCL} < {_UCL} AND {_RATE} IS NOT NULL THEN 4 / pow({_UCL} - {_LCL}, 2) END AS w, {_RATE} AS r
+           FROM rate_estimates),
+     a AS (SELECT year, 'county' AS level, combined_fips_code AS code, w, r FROM e
+           UNION ALL SELECT year, 'state', state_fips_code, w, r FROM e UNION ALL SELECT year, 'nation', NULL, w, r FROM e)
+SELECT year, level, code, count(w) AS estimates, sum(w * r) / sum(w) AS rate, 1 / sqrt(sum(w)) AS half_width FROM a GROUP BY ALL
+"""

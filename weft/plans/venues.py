@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.columns import element, join_columns, split_token
+from weft.functions.columns import element, join_columns, split_token, to_double
 from weft.functions.dates import parse_date
 from weft.operators.conform import (
     add_constant,
@@ -25,6 +25,7 @@ from weft.operators.conform import (
     rename_columns,
 )
 from weft.operators.functional import reduce_rows
+from weft.operators.nearby import neighbours
 from weft.operators.summary import partition_profile, row_counts, total
 from weft.operators.unions import union_all, union_by_name
 from weft.plans.sql import to_double as sql_double
@@ -260,6 +261,20 @@ def latest_nested_venues(spark: SparkSession, tables: str) -> DataFrame:
     return latest_records(read_table(spark, tables, "venues_nested"))
 
 
+def located(flat: DataFrame) -> DataFrame:
+    """Flat-feed venues with a usable location, as ``id``, ``latitude`` and ``longitude``.
+
+    A location is unusable if a coordinate is missing, not a number or out of range, or if both are 0.
+    """
+    rows = flat.select(F.col("OBJECTID").alias("id"), to_double("Y").alias("latitude"), to_double("X").alias("longitude"))
+    return rows.where("abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)")
+
+
+def venue_neighbours(spark: SparkSession, tables: str, metres: float = 250.0) -> DataFrame:
+    """For each venue of the flat feed, all others within ``metres``."""
+    return neighbours(located(read_table(spark, tables, "venues_flat")), metres).withColumnRenamed("id", "OBJECTID")
+
+
 # SQL stating each job's result over the feed tables registered as views.
 
 _FLAT_SELECT = ", ".join(FLAT_COLUMNS)
@@ -337,3 +352,12 @@ SELECT * FROM venues_nested
 QUALIFY fields.id IS NULL OR row_number() OVER (
     PARTITION BY fields.id ORDER BY TRY_CAST(record_timestamp AS TIMESTAMPTZ) DESC NULLS LAST, recordid DESC) = 1
 """
+
+VENUE_NEIGHBOURS_SQL = f"""
+WITH v AS (SELECT OBJECTID, {sql_double('Y')} AS lat, {sql_double('X')} AS lon FROM venues_flat
+           WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0)),
+     p AS (SELECT a.OBJECTID, b.OBJECTID AS neighbour, pow(sin(radians(b.lat - a.lat) / 2), 2)
+                  + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2) AS h
+           FROM v a JOIN v b ON a.OBJECTID <> b.OBJECTID AND abs(a.lat - b.lat) < 0.01)
+SELECT OBJECTID, neighbour, 2 * 6371000 * asin(sqrt(least(h, 1))) AS metres FROM p WHERE metres <= 250
+"""

@@ -26,16 +26,26 @@ def _parts(value: Column) -> Column:
     return F.split(value, ",", -1)
 
 
-def rejection(value: Column) -> Column:
-    """Why a line is not a contact, or null for a good line."""
+def broken_rule(value: Column) -> Column:
+    """The first rule that a line breaks, ``fields``, ``age`` or ``ssn``; null for a good line."""
     parts = _parts(value)
     age_text = F.get(parts, 3)
     age = F.when(age_text.rlike("^[0-9]+$"), age_text.try_cast("bigint"))
+    return (
+        F.when(F.size(parts) != 5, "fields")
+        .when(age.isNull() | ~age.between(MIN_AGE, MAX_AGE), "age")
+        .when(~F.get(parts, 4).rlike(SSN_PATTERN), "ssn")
+    )
+
+
+def rejection(value: Column) -> Column:
+    """Why a line is not a contact, or null for a good line."""
+    rule = broken_rule(value)
     return (
         F.when(F.trim(value) == "", F.lit("blank line"))
-        .when(F.size(parts) != 5, F.concat(F.lit("expected 5 fields, got "), F.size(parts).cast("string")))
-        .when(age.isNull() | ~age.between(MIN_AGE, MAX_AGE), F.lit("age is not a whole number from 1 to 114"))
-        .when(~F.get(parts, 4).rlike(SSN_PATTERN), F.lit("ssn is not ddd-dd-dddd"))
+        .when(rule == "fields", F.concat(F.lit("expected 5 fields, got "), F.size(_parts(value)).cast("string")))
+        .when(rule == "age", F.lit("age is not a whole number from 1 to 114"))
+        .when(rule == "ssn", F.lit("ssn is not ddd-dd-dddd"))
     )
 
 
@@ -99,13 +109,17 @@ def read_quarantined(spark: SparkSession, out_path: str) -> DataFrame:
     return quarantined(spark.read.parquet(out_path).where(F.col("outcome") == QUARANTINED))
 
 
-def file_hour(file_name: Column) -> Column:
-    """The UTC hour of the epoch milliseconds in ``contact_<millis>.txt``; null for any other name.
+def file_millis(file_name: Column) -> Column:
+    """The epoch milliseconds in ``contact_<millis>.txt``; null for any other name.
 
     Numbers of more than 14 digits, beyond the year 5000, count as no time.
     """
-    millis = F.regexp_extract(file_name, r"^contact_0*([0-9]{1,14})\.txt$", 1).try_cast("bigint")
-    hours = F.floor(millis / 3_600_000).cast("int")
+    return F.regexp_extract(file_name, r"^contact_0*([0-9]{1,14})\.txt$", 1).try_cast("bigint")
+
+
+def file_hour(file_name: Column) -> Column:
+    """The UTC hour of a file's :func:`file_millis`."""
+    hours = F.floor(file_millis(file_name) / 3_600_000).cast("int")
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
 
 
