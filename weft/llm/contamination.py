@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import chain
 from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.llm.tables import stored
+from weft.session import scratch_path
 from weft.sources.files import read_table
 
 # Words of an item that make one window; an item of fewer words is a window of its own.
@@ -159,31 +162,58 @@ def contamination(
     """One row per document: its words, those inside a passage of a test item, and the items.
 
     Words are runs of ASCII letters and digits and of all other characters beyond ASCII; A-Z are lower-cased. A
-    passage is any ``window`` consecutive words of an item (the whole item, if it has fewer). Documents are
-    never shuffled; items go to the tasks in passes of bounded size.
+    passage is any ``window`` consecutive words of an item (the whole item, if it has fewer). Items go to the tasks in blocks of
+    bounded size. A benchmark of one block is searched for without a shuffle. For a larger one, each block's hits are written
+    before the next is fetched, and then combined by document, so the caller never holds more than one block.
 
     Null and empty texts have no words, and such items match nothing. Items that share an id count as one, and
     items with a null id mark words but aren't listed. Columns: the id, ``n_words``, ``n_hit``, ``items`` (ids in
     ascending order), ``spans`` (word positions, end exclusive; overlapping if the items took several passes).
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"))
-    passes = [_search(items, window) for items in _passes(benchmark, item_column, "text")]
-    rows = rows.select("id", *[search("body").alias(f"found{i}") for i, search in enumerate(passes)])
-    found = [F.col(f"found{i}") for i in range(len(passes))]
-    rows = rows.select(
-        "id",
-        found[0]["n_words"].alias("n_words"),
-        F.flatten(F.array(*[f["spans"] for f in found])).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[f["items"] for f in found])))).alias("items"),
-    )
+    blocks = _passes(benchmark, item_column, "text")
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        rows = rows.select("id", _search(first, window)("body").alias("found")).select("id", "found.*")
+    else:
+        keyed = rows.withColumn("row", _row_key("id", "body"))
+        whole = stored(keyed.select("id", "row", _search(first, window)("body").alias("found")).select("id", "row", "found.*"), "first-items")
+        hits = _hits(keyed, chain([second], blocks), window).groupBy("row")
+        hits = hits.agg(F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items"))
+        none = F.array()
+        rows = whole.join(hits, "row", "left").select(
+            "id",
+            "n_words",
+            F.concat("spans", F.coalesce("more_spans", none)).alias("spans"),
+            F.array_sort(F.array_distinct(F.concat("items", F.coalesce("more_items", none)))).alias("items"),
+        )
     return rows.select(F.col("id").alias(id_column), "n_words", _covered(F.col("spans")).alias("n_hit"), "items", "spans")
 
 
+def _row_key(id_column: str, text_column: str) -> Column:
+    """A digest of a document's id and text: equal for rows that are equal in both, and so have equal results."""
+    return F.sha2(F.concat_ws("|", F.coalesce(F.col(id_column).cast("string"), F.lit("")), F.col(text_column)), 256)
+
+
+def _hits(keyed: DataFrame, blocks: Iterable[list[tuple[int, str]]], window: int) -> DataFrame:
+    """What each block of items finds in documents ``(row, body)``, written block by block: ``row``, ``spans``, ``items``."""
+    path = scratch_path(keyed.sparkSession, "item-hits")
+    for i, items in enumerate(blocks):
+        found = keyed.select("row", _search(items, window)("body").alias("found")).select("row", "found.spans", "found.items")
+        found.where("size(spans) > 0").dropDuplicates(["row"]).write.parquet(f"{path}/block={i}")
+    return keyed.sparkSession.read.parquet(path).drop("block")
+
+
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_column: str = "text") -> DataFrame:
     """The documents that hold no passage of a test item, unchanged."""
-    for items in _passes(benchmark, "item_id", "text"):
-        docs = docs.where(F.size(_search(items, window)(F.col(text_column))["spans"]) == 0)
-    return docs
+    blocks = _passes(benchmark, "item_id", "text")
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return docs.where(F.size(_search(first, window)(F.col(text_column))["spans"]) == 0)
+    key = F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)
+    hits = _hits(docs.select(key.alias("row"), F.col(text_column).alias("body")), chain([first, second], blocks), window)
+    hits = hits.select(F.col("row").alias("_contaminated")).distinct()
+    return docs.join(hits, key == F.col("_contaminated"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
