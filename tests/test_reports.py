@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weft.operators.nearby import EARTH_RADIUS, neighbours
-from weft.plans import catalog, estimates, history, monitoring, search, venues
+from weft.plans import catalog, estimates, history, monitoring, registry, search, venues
 
 
 def _metres(a, b):
@@ -150,3 +150,32 @@ def test_files_that_came_after_later_ones(spark):
     lines = spark.createDataFrame([(name, 1, "x", day + dt.timedelta(hours=h)) for name, h in arrivals], "file_name string, line_no int, value string, arrived_at timestamp_ntz")
     found = [r["file_name"] for r in monitoring.late_files(lines).collect()]
     assert found == ["contact_2.txt"]
+
+
+def test_register_of_both_feeds(spark, scratch):
+    flat = [
+        ("1", "07", " Fig \t Leaf ", "1  Elm", "alder ", "00101-2345", "+1 555 010 0199", "2015-04-01", "-10.5", "20"),
+        ("2", "07", "Newer", "1 Elm", None, "101", "555-0101", "04/02/2015", "0", "0"),
+        ("3", "07", "No date", "1 Elm", " ", "00101", "", "2015-02-30", "1", "91"),
+        ("4", None, "Nameless", "2 Elm", None, None, None, None, None, None),
+    ]
+    names = "OBJECTID HSISID NAME ADDRESS1 CITY POSTALCODE PHONENUMBER RESTAURANTOPENDATE X Y".split()
+    members = "id premise_name premise_address1 premise_city premise_zip premise_phone opening_date closing_date".split()
+    fields = f"struct<{', '.join(f'{m}: string' for m in members)}, geolocation: array<double>>"
+    nested = [
+        ("a", "2026-01-01T00:00:00+00:00", ("07", "Old", "9 Ash", "birch", None, None, "2011-02-03T10:00:00Z", None, [1.0, 2.0])),
+        ("b", "2026-01-01T00:30:00+01:00", ("07", "Older", "9 Ash", "birch", None, None, None, None, None)),
+        ("c", "2026-01-01T00:00:00Z", ("07", "", "9 Ash", "birch", None, "(555) 010-0199", "2011-02-03", "2019-06-30", [1.0])),
+    ]
+    found, aside = registry.register_venues(
+        spark.createDataFrame(flat, ", ".join(f"{n} string" for n in names)),
+        spark.createDataFrame(nested, f"recordid string, record_timestamp string, fields {fields}"),
+        f"{scratch}/register",
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("North", "07", "2", "Newer", "1 Elm", None, None, None, dt.date(2015, 4, 2), None, None, None),
+        ("South", "07", "c", None, "9 Ash", "BIRCH", None, "5550100199", dt.date(2011, 2, 3), dt.date(2019, 6, 30), None, None),
+    }
+    assert [(r["record_id"], r["reason"]) for r in aside.collect()] == [("4", "no facility id")]
+    cleaned = registry.clean_venues(spark.createDataFrame(flat[:1], ", ".join(f"{n} string" for n in names)), spark.createDataFrame([], f"recordid string, record_timestamp string, fields {fields}"))
+    assert tuple(cleaned.select("name", "address", "city", "zip", "tel", "latitude").first()) == ("Fig Leaf", "1 Elm", "ALDER", "00101", "5550100199", 20.0)
