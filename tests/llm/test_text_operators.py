@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import re
@@ -96,10 +97,10 @@ def test_archives_round_trip(spark, odd_tables):
         own.setdefault(r.page_id, []).append((r.html or "").encode())
     assert len(found) == pages.count()
     for r in found:
-        page_id = re.search(r"pageId: (-?\d*)", bytes(r.metadata.block).decode())[1]
+        page_id = re.search(r"pageId: (-?\d*)", bytes(r.metadata[0].block).decode())[1]
         texts = own[int(page_id) if page_id else None]
         payload = next(t for t in texts if hashlib.sha1(t).hexdigest() == r.response.sha1)
-        assert r.response.payload_bytes == len(payload) and r.request is not None
+        assert r.response.payload_bytes == len(payload) and r.requests[0].http.startswith("GET ")
         same = [i for i, ts in own.items() for t in ts if t == payload and i is not None]
         if len(payload) >= 1000 and page_id and int(page_id) != max(same):
             assert r.response.type == "revisit" and r.response.refers_to == f"<urn:page:{max(same)}:response>"
@@ -268,3 +269,27 @@ def test_no_control_string_is_left_in_a_text(spark):
         assert control.findall(row["formatted"]) == ["<|im_start|>", "<|im_end|>"] * n
     parsed = format_conversations(turns).where("conv_id = 1").select(parse_turns(F.col("formatted")).alias("t")).first()["t"]
     assert [(t["role"], t["text"]) for t in parsed] == [r[2:] for r in rows[:-1]]
+
+
+def test_captures_keep_all_their_records(spark, scratch):
+    # A made-up archive: two metadata records, a request that only its response names, a lone response, a stray record.
+    def record(kind, name, block=b"", concurrent_to=()):
+        headers = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *(f"WARC-Concurrent-To: {other}" for other in concurrent_to)]
+        headers += [f"Content-Length: {len(block)}"]
+        return "\r\n".join(["WARC/1.1", *headers]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    records = [
+        record("warcinfo", "info"), record("response", "r1", b"one\r\n\r\nmore", ["q1", "m2"]), record("request", "q1", b"GET"),
+        record("metadata", "m1", b"a", ["r1"]), record("metadata", "m2", b"b", ["r1", "r1"]), record("response", "r2"),
+        record("metadata", "m3", b"c", ["gone"]), record("request", "q2", b"", ["r3", "r1"]),
+    ]
+    os.makedirs(f"{scratch}/archives")
+    with open(f"{scratch}/archives/plain.warc", "wb") as out:
+        out.write(b"".join(records))
+    # Each record packed by itself, as public archives are.
+    with open(f"{scratch}/archives/packed.warc.gz", "wb") as out:
+        out.write(gzip.compress(record("response", "r3", b"x" * 3_000_000)) + gzip.compress(record("metadata", "m4", b"", ["r3"])))
+    captures = {r.response.record_id: r for r in warc.read_captures(spark, f"{scratch}/archives").collect()}
+    found = {i: ([q.record_id for q in r.requests], [m.record_id for m in r.metadata]) for i, r in captures.items()}
+    assert found == {"r1": (["q1", "q2"], ["m1", "m2"]), "r2": ([], []), "r3": (["q2"], ["m4"])}
+    assert bytes(captures["r1"].response.block) == b"one\r\n\r\nmore" and captures["r3"].response.payload_bytes == 3_000_000

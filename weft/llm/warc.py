@@ -7,9 +7,12 @@ Each capture is a request, a response (or a revisit of an equal one) and a metad
 from __future__ import annotations
 
 import gzip
-from typing import Iterator
+import io
+import re
+from typing import BinaryIO, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +29,14 @@ _BREAK = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORD = (
-    "record_id string, type string, concurrent_to string, refers_to string, target_uri string, date string, "
+    "record_id string, type string, concurrent_to array<string>, refers_to string, target_uri string, date string, "
     "payload_digest string, http string, block binary"
 )
-_RECORD_SCHEMA = pa.schema(
-    [(name, pa.binary() if kind == "binary" else pa.string()) for name, kind in (f.split() for f in _RECORD.split(", "))]
-)
+_ARROW_TYPES = {"string": pa.string(), "array<string>": pa.list_(pa.string()), "binary": pa.binary()}
+_RECORD_SCHEMA = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (f.split() for f in _RECORD.split(", "))])
 _HEADERS = {
     "warc-record-id": "record_id",
     "warc-type": "type",
-    "warc-concurrent-to": "concurrent_to",
     "warc-refers-to": "refers_to",
     "warc-target-uri": "target_uri",
     "warc-date": "date",
@@ -132,93 +133,112 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
     records.write.options(**options).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one archive, plain or gzipped, found by their declared lengths.
+def _archive(path: str) -> BinaryIO:
+    """An archive, plain or gzipped, opened for reading from its start."""
+    # Spark writes local paths with one slash.
+    filesystem, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    with filesystem.open_input_stream(name, compression=None) as start:
+        packed = start.read(2) == b"\x1f\x8b"
+    content = filesystem.open_input_stream(name, compression=None, buffer_size=1 << 20)
+    return gzip.GzipFile(fileobj=content) if packed else content
+
+
+def parse_records(content: BinaryIO) -> Iterator[dict]:
+    """The records of one unpacked archive, found by their declared lengths; only one is held at a time.
 
-    ``http`` holds the HTTP header of a record that has one, and ``block`` what follows it.
+    ``http`` holds the HTTP header of a record that has one, and ``block`` what follows it. ``concurrent_to`` lists all ids.
     """
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        record = dict.fromkeys(_RECORD_SCHEMA.names)
+    lines = io.BufferedReader(content, 1 << 20)
+    while version := lines.readline():
+        if not version.strip():
+            continue
+        record = dict.fromkeys(_RECORD_SCHEMA.names) | {"concurrent_to": []}
         length = http = 0
-        for line in data[at:end].decode("utf-8", "replace").split(_BREAK)[1:]:
+        while (line := lines.readline().decode("utf-8", "replace").rstrip(_BREAK)):
             name, _, value = line.partition(":")
             name, value = name.strip().lower(), value.strip()
             if name in _HEADERS:
                 record[_HEADERS[name]] = value
+            elif name == "warc-concurrent-to":
+                record["concurrent_to"].append(value)
             elif name == "content-length":
                 length = int(value)
             elif name == "content-type":
                 http = value.startswith("application/http")
-        block = data[end + 4 : end + 4 + length]
+        block = lines.read(length)
         if http:
             header, _, block = block.partition(b"\r\n\r\n")
             record["http"] = header.decode("utf-8", "replace")
         yield record | {"block": block}
-        at = end + 4 + length + 4
 
 
-def read_records(spark: SparkSession, path: str, types: tuple[str, ...]) -> DataFrame:
-    """The records of the given types in all archives of a folder, one row each."""
+def read_records(spark: SparkSession, path: str, types: tuple[str, ...], blocks: bool = True) -> DataFrame:
+    """The records of the given types in all archives of a folder, one row each; without their blocks if told so.
+
+    Spark deals the files to tasks by size. A task unpacks each of its own record by record, whatever the size of the file.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            for content in batch.column(0):
-                found, size = [], 0
-                for record in parse_records(content.as_py()):
-                    if record["type"] in types:
-                        found.append(record)
-                        size += len(record["block"])
-                    if size > 8 << 20:
-                        yield pa.RecordBatch.from_pylist(found, _RECORD_SCHEMA)
-                        found, size = [], 0
-                yield pa.RecordBatch.from_pylist(found, _RECORD_SCHEMA)
+            for file in batch.column(0).to_pylist():
+                with _archive(file) as content:
+                    for record in parse_records(content):
+                        if record["type"] not in types:
+                            continue
+                        found.append(record if blocks else record | {"block": None})
+                        size += len(found[-1]["block"] or b"") + 500
+                        if size > 8 << 20:
+                            yield pa.RecordBatch.from_pylist(found, _RECORD_SCHEMA)
+                            found, size = [], 0
+        yield pa.RecordBatch.from_pylist(found, _RECORD_SCHEMA)
 
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(parse, _RECORD)
+    return spark.read.format("binaryFile").load(path).select("path").mapInArrow(parse, _RECORD)
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One nested row per capture: ``response`` (or revisit), ``request`` and ``metadata``.
+    """One nested row per capture: its ``response`` (or revisit), and all its ``requests`` and ``metadata`` records.
 
-    Requests and metadata find their response by ``WARC-Concurrent-To``; a capture without one has null there, and
-    one with several keeps any. A revisit has an empty block: its payload is that of the record it refers to.
+    A record belongs to a response if either names the other in ``WARC-Concurrent-To``. A capture without requests or metadata
+    has an empty list there; records that belong to no response are left out. A revisit has an empty block: its payload is
+    that of the record it refers to.
     """
-    responses = read_records(spark, path, ("response", "revisit"))
+    answers, others = ("response", "revisit"), ("request", "metadata")
+    responses, members = read_records(spark, path, answers), read_records(spark, path, others)
+    own = F.struct("type", "record_id", "target_uri", "date", "http", "block").alias("record")
+    named = read_records(spark, path, answers, blocks=False).select(
+        F.col("record_id").alias("capture"), F.explode("concurrent_to").alias("record_id")
+    )
+    belonging = members.select(own, F.explode("concurrent_to").alias("capture"))
+    belonging = belonging.unionByName(members.join(named, "record_id").select(own, "capture"))
+    # A set, as two records may name each other.
+    grouped = belonging.groupBy("capture").agg(F.array_sort(F.collect_set("record")).alias("records"))
+
     length = F.regexp_extract("http", r"(?i)(?:^|\n)content-length: *([0-9]+)", 1)
     revisit = F.col("type") == "revisit"
-    captures = responses.select(
-        "record_id",
-        F.struct(
-            *responses.columns,
-            F.when(revisit, F.regexp_replace("payload_digest", "^sha1:", "")).otherwise(F.sha1("block")).alias("sha1"),
-            F.when(revisit, F.nullif(length, F.lit("")).cast("long"))
-            .otherwise(F.octet_length("block").cast("long"))
-            .alias("payload_bytes"),
-        ).alias("response"),
-    )
-    for kind in ("request", "metadata"):
-        records = read_records(spark, path, (kind,)).where("concurrent_to IS NOT NULL")
-        one = records.groupBy(F.col("concurrent_to").alias("record_id")).agg(
-            F.first(F.struct("record_id", "target_uri", "date", "http", "block")).alias(kind)
-        )
-        captures = captures.join(one, "record_id", "left")
-    return captures.drop("record_id")
+    digest = F.when(revisit, F.regexp_replace("payload_digest", "^sha1:", "")).otherwise(F.sha1("block"))
+    size = F.when(revisit, F.nullif(length, F.lit("")).cast("long")).otherwise(F.octet_length("block").cast("long"))
+    response = F.struct(*responses.columns, digest.alias("sha1"), size.alias("payload_bytes")).alias("response")
+    captures = responses.select(F.col("record_id").alias("capture"), response).join(grouped, "capture", "left")
+
+    def of_type(kind: str) -> Column:
+        records = F.filter(F.coalesce("records", F.array()), lambda r: r["type"] == kind)
+        return F.transform(records, lambda r: r.dropFields("type"))
+
+    return captures.select("response", of_type("request").alias("requests"), of_type("metadata").alias("metadata"))
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All pages written to archives and read back, with the size, digest and kind of each page's record."""
+    """All pages written to archives and read back: the size, digest and kind of each page's record, and its request."""
     path = scratch_path(spark, "archives")
     write_archives(read_table(spark, sf_dir, "pages"), path)
     captures = read_captures(spark, path)
-    page_id = F.regexp_extract(F.col("metadata.block").cast("string"), "^pageId: (-?[0-9]+)", 1)
+    page_id = F.regexp_extract(F.get("metadata", 0)["block"].cast("string"), "^pageId: (-?[0-9]+)", 1)
     return captures.select(
         F.nullif(page_id, F.lit("")).cast("long").alias("page_id"),
         F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.sha1").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         page_of(F.col("response.refers_to")).alias("refers_to"),
+        F.get("requests", 0)["http"].alias("request"),
     )
