@@ -172,8 +172,8 @@ def parse_records(content: BinaryIO) -> Iterator[dict]:
         yield record | {"block": block}
 
 
-def read_records(spark: SparkSession, path: str, types: tuple[str, ...], blocks: bool = True) -> DataFrame:
-    """The records of the given types in all archives of a folder, one row each; without their blocks if told so.
+def read_records(spark: SparkSession, path: str, types: tuple[str, ...], without_blocks: tuple[str, ...] = ()) -> DataFrame:
+    """The records of the given types in all archives of a folder, one row each; blocks of types ``without_blocks`` are null.
 
     Spark deals the files to tasks by size. A task unpacks each of its own record by record, whatever the size of the file.
     """
@@ -186,7 +186,7 @@ def read_records(spark: SparkSession, path: str, types: tuple[str, ...], blocks:
                     for record in parse_records(content):
                         if record["type"] not in types:
                             continue
-                        found.append(record if blocks else record | {"block": None})
+                        found.append(record | {"block": None} if record["type"] in without_blocks else record)
                         size += len(found[-1]["block"] or b"") + 500
                         if size > 8 << 20:
                             yield pa.RecordBatch.from_pylist(found, _RECORD_SCHEMA)
@@ -204,15 +204,20 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     that of the record it refers to.
     """
     answers, others = ("response", "revisit"), ("request", "metadata")
-    responses, members = read_records(spark, path, answers), read_records(spark, path, others)
-    own = F.struct("type", "record_id", "target_uri", "date", "http", "block").alias("record")
-    named = read_records(spark, path, answers, blocks=False).select(
-        F.col("record_id").alias("capture"), F.explode("concurrent_to").alias("record_id")
+    responses = read_records(spark, path, answers)
+    own = F.struct("type", "record_id", "target_uri", "date", "http", "block")
+    # Each request or metadata record meets the responses that name it, then goes to those and to the ones it names itself.
+    nameless = F.concat(F.lit("nameless "), F.sha1("block"), F.array_join("concurrent_to", " "))
+    own_tie = F.struct(F.coalesce("record_id", nameless).alias("id"), F.col("concurrent_to").alias("captures"), own.alias("record"))
+    no_record = F.when(F.lit(False), own)
+    named_tie = F.transform(
+        "concurrent_to", lambda other: F.struct(other.alias("id"), F.array("record_id").alias("captures"), no_record.alias("record"))
     )
-    belonging = members.select(own, F.explode("concurrent_to").alias("capture"))
-    belonging = belonging.unionByName(members.join(named, "record_id").select(own, "capture"))
-    # A set, as two records may name each other.
-    grouped = belonging.groupBy("capture").agg(F.array_sort(F.collect_set("record")).alias("records"))
+    ties = F.when(F.col("type").isin(*answers), named_tie).otherwise(F.array(own_tie))
+    tied = read_records(spark, path, answers + others, without_blocks=answers).select(F.inline(ties))
+    tied = tied.groupBy("id").agg(F.flatten(F.collect_list("captures")).alias("captures"), F.collect_set("record").alias("records"))
+    tied = tied.select("records", F.explode(F.array_distinct("captures")).alias("capture")).select("capture", F.explode("records").alias("record"))
+    grouped = tied.groupBy("capture").agg(F.array_sort(F.collect_list("record")).alias("records"))
 
     length = F.regexp_extract("http", r"(?i)(?:^|\n)content-length: *([0-9]+)", 1)
     revisit = F.col("type") == "revisit"
