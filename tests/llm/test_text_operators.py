@@ -293,3 +293,51 @@ def test_captures_keep_all_their_records(spark, scratch):
     found = {i: ([q.record_id for q in r.requests], [m.record_id for m in r.metadata]) for i, r in captures.items()}
     assert found == {"r1": (["q1", "q2"], ["m1", "m2"]), "r2": ([], []), "r3": (["q2"], ["m4"])}
     assert bytes(captures["r1"].response.block) == b"one\r\n\r\nmore" and captures["r3"].response.payload_bytes == 3_000_000
+
+
+def test_sites_match_a_plain_version_and_change_decisions(spark, tables):
+    # Made-up documents: two hosts of plain and of poor texts, each with one and the same middling text.
+    good = read_table(spark, tables, "documents").join(read_table(spark, tables, "labels"), "doc_id").select("text", "quality")
+    texts = {y: [r["text"] for r in good.where(f"quality = {y}").orderBy("text").limit(60).collect()] for y in (0, 1)}
+    scores = {r["text_score"]: r["doc_id"] for r in quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels")).collect()}
+    middling = min(scores, key=lambda score: abs(score - 0.5))
+    text = read_table(spark, tables, "documents").where(F.col("doc_id") == scores[middling]).first()["text"]
+    rows = [(i + 1000 * y, texts[y][i], f"host{y}", "ab"[i % 2]) for y in (0, 1) for i in range(len(texts[y]))]
+    rows += [(-1, text, "host0", "a"), (-2, text, "host1", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(r[0], int(r[0] >= 1000)) for r in rows[:-2]], "doc_id long, quality int")
+    found = {r["doc_id"]: r for r in quality(docs, labels).collect()}
+
+    score = {i: found[i]["text_score"] for i, *_ in rows}
+    mean = sum(score.values()) / len(rows)
+
+    def members(*keys):
+        return [i for i, _, *own in rows if tuple(own[: len(keys)]) == keys]
+
+    def rate(ids):
+        return sum(score[i] for i in ids) / len(ids)
+
+    def prior(pairs):
+        spread = sum(len(ids) * (rate(ids) - above) ** 2 / max(above * (1 - above), 1e-6) for ids, above in pairs)
+        shared = (spread - len(pairs)) / (len(rows) - len(pairs))
+        return min(1e6, max(10.0, 1 / shared - 1)) if shared > 0 else 1e6
+
+    hosts = sorted({r[2] for r in rows})
+    k = prior([(members(h), mean) for h in hosts])
+    own_k = prior([(members(h, p), rate(members(h))) for h in hosts for p in "ab"])
+    for i, _, host, path in rows:
+        at_host, at_path = ([j for j in members(*keys) if j != i] for keys in ((host,), (host, path)))
+        expected = (sum(score[j] for j in at_host) + k * mean) / (len(at_host) + k)
+        expected = (sum(score[j] for j in at_path) + own_k * expected) / (len(at_path) + own_k)
+        assert found[i]["site_rate"] == pytest.approx(min(max(expected, 1e-6), 1 - 1e-6), rel=1e-6)
+    assert found[-1]["text_score"] == found[-2]["text_score"] and found[-1]["score"] < found[-2]["score"]
+
+
+def test_repeated_ids_keep_their_good_texts(spark, tables):
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    rejected = quality(docs, labels).where("NOT accepted").select("doc_id").limit(5).collect()
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi").limit(5).collect()
+    # The same ids again, now with texts of good documents.
+    more = spark.createDataFrame([r.asDict() | {"doc_id": bad["doc_id"]} for r, bad in zip(good, rejected)], docs.schema)
+    kept = {(r["doc_id"], r["text"]) for r in accepted_documents(docs.unionByName(more), labels).collect()}
+    assert {(r["doc_id"], r["text"]) for r in more.collect()} <= kept

@@ -2,7 +2,8 @@
 
 A logistic model scores each text by its form. Sites are then judged by hierarchical empirical Bayes: a host's rate
 of good documents is drawn toward the rate of the whole corpus and a path's toward its host's, the more so the
-fewer documents there are. The site's rate, without the document itself, is the prior for the document.
+fewer documents there are and the less such sites differ in the corpus. The site's rate, without the document itself on
+either level, is the prior for the document.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.logistic import fit_logistic
-from weft.llm.tables import attach_groups, stored, without_ids
+from weft.llm.tables import attach_groups, stored, text_hash, without_rows
 from weft.sources.files import read_table
 
 # Labelled documents the text model is fitted on, at most; they are picked by a hash of their id.
 TRAINING_ROWS = 10_000
-# Documents of its own that a host or path needs before they weigh as much as the level above it.
-PRIOR_DOCUMENTS = 50.0
+# Bounds of the documents that a host or path needs before they weigh as much as the level above it.
+LEAST_PRIOR, MOST_PRIOR = 10.0, 1e6
 # Documents less likely than this to be good are rejected.
 ACCEPTED_FROM = 0.5
 
@@ -63,13 +64,28 @@ def _logit(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
+def prior_documents(spread: float | None, groups: int, n: int) -> float:
+    """How many documents the level above is worth to a site, estimated by moments.
+
+    ``spread`` sums, over ``groups`` sites with ``n`` documents in all, the squared distance of a site's rate from that of the
+    level above, times its documents, over the variance of one document. If sites don't differ, each adds about one; the more
+    they do, the less the level above counts.
+    """
+    shared = ((spread or 0.0) - groups) / max(n - groups, 1)
+    return min(MOST_PRIOR, max(LEAST_PRIOR, 1 / shared - 1)) if shared > 0 else MOST_PRIOR
+
+
+def _spread(rate: Column, above: Column, n: Column) -> Column:
+    return F.sum(n * (rate - above) ** 2 / F.greatest(above * (1 - above), F.lit(1e-6)))
+
+
 def quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """One row per document: the evidence of its text, its site's prior, and whether it is accepted.
 
     ``host`` names the column of the site and ``path`` that of a part of it. A null host or path is a site like any
     other. Null and empty texts are scored by their features, all zero. Without labels every document is accepted.
     Repeated rows are scored alike. Columns: ``doc_id``, ``text_score`` (the text alone), ``site_rate`` (share of
-    good documents expected of the site, without this one), ``score`` (both), ``accepted``.
+    good documents expected of the site, without this one), ``score`` (both), ``accepted``, ``text_hash``.
     """
     weights = fit_text_model(docs, labels)
 
@@ -81,6 +97,7 @@ def quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
 
     rows = docs.select(
         F.col("doc_id"),
+        text_hash().alias("text_hash"),
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
         F.arrow_udf(score, "double")("text").alias("text_score"),
@@ -90,20 +107,27 @@ def quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     paths = stored(paths, "quality-sites")
     overall = paths.agg(F.sum("good"), F.sum("n")).first()
     mean = min(1 - 1e-6, max(1e-6, (overall[0] or 0.0) / (overall[1] or 1)))
-    k = F.lit(PRIOR_DOCUMENTS)
-    hosts = paths.groupBy("host").agg(((F.sum("good") + k * mean) / (F.sum("n") + k)).alias("host_rate"))
-    scored = attach_groups(rows, stored(paths.join(hosts, "host"), "quality-rates"), ["host", "path"], "n")
-    site = (F.col("good") - F.col("text_score") + k * F.col("host_rate")) / (F.col("n") - 1 + k)
+    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
+    sites = stored(paths.join(hosts, "host"), "quality-rates")
+    good, n, host_good, host_n = map(F.col, ("good", "n", "host_good", "host_n"))
+    of_hosts = hosts.agg(_spread(host_good / host_n, F.lit(mean), host_n), F.count(F.lit(1)), F.sum("host_n")).first()
+    of_paths = sites.agg(_spread(good / n, host_good / host_n, n), F.count(F.lit(1)), F.sum("n")).first()
+    host_prior = prior_documents(*[value or 0 for value in of_hosts])
+    path_prior = prior_documents(*[value or 0 for value in of_paths])
+    scored = attach_groups(rows, sites, ["host", "path"], "n")
+    host_rate = (host_good - F.col("text_score") + host_prior * mean) / (host_n - 1 + host_prior)
+    site = (good - F.col("text_score") + path_prior * host_rate) / (n - 1 + path_prior)
     site = F.least(F.greatest(site, F.lit(1e-6)), F.lit(1 - 1e-6))
     scored = scored.withColumn("site_rate", site)
     odds = _logit(F.col("text_score")) + _logit(F.col("site_rate")) - _logit(F.lit(mean))
     scored = scored.withColumn("score", 1 / (1 + F.exp(-odds)))
-    return scored.select("doc_id", "text_score", "site_rate", "score", (F.col("score") >= ACCEPTED_FROM).alias("accepted"))
+    accepted = (F.col("score") >= ACCEPTED_FROM).alias("accepted")
+    return scored.select("doc_id", "text_score", "site_rate", "score", accepted, "text_hash")
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, unchanged; documents with a null id stay."""
-    return without_ids(docs, quality(docs, labels).where("NOT accepted"))
+    return without_rows(docs, quality(docs, labels).where("NOT accepted"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

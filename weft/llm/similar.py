@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.components import connected_components
-from weft.llm.tables import attach_groups, stored, without_ids
+from weft.llm.tables import attach_groups, stored, text_hash, without_rows
 from weft.sources.files import read_table
 
 SHINGLE_WORDS = 5
@@ -208,10 +208,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Texts of fewer than five words are one run; null, empty and wordless texts are equal to each other. Rows with a
     null id are left out. Rows that repeat an id are documents of their own with the same id, so an id with several
-    texts may appear in several classes. Other columns are ignored. Columns: ``doc_id``, ``class_id``, ``links``.
+    texts may appear in several classes, told apart by ``text_hash``. Other columns are ignored. Columns: ``doc_id``,
+    ``class_id``, ``links``, ``text_hash``.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = docs.select("doc_id", _sketch(prefix_length(threshold))("text").alias("s")).select("doc_id", "s.*")
+    sketches = docs.select("doc_id", text_hash().alias("text_hash"), _sketch(prefix_length(threshold))("text").alias("s"))
+    sketches = sketches.select("doc_id", "text_hash", "s.*")
     sketches = stored(sketches, "sketches")
     texts = sketches.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("labels").alias("labels")
@@ -245,13 +247,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     classes = texts.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("texts"))
     texts = attach_groups(texts.drop("doc_id"), stored(classes, "classes"), ["component"], "texts")
     texts = stored(texts.select("digest", "copies", "class_id", "links"), "text-classes")
-    joined = attach_groups(sketches.select("doc_id", "digest"), texts, ["digest"], "copies")
-    return joined.select("doc_id", "class_id", "links")
+    joined = attach_groups(sketches.select("doc_id", "text_hash", "digest"), texts, ["digest"], "copies")
+    return joined.select("doc_id", "class_id", "links", "text_hash")
 
 
 def one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with the smallest id of their class, unchanged, and those with a null id."""
-    return without_ids(docs, near_duplicates(docs, threshold).where("doc_id <> class_id"))
+    return without_rows(docs, near_duplicates(docs, threshold).where("doc_id <> class_id"))
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.session import scratch_path
@@ -33,6 +33,13 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
     return in_large.unionByName(others.join(groups.where(~large), keys, "left"))
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` less the rows whose id is in ``ids``; rows with a null id stay."""
-    return docs.join(ids.select(id_column).distinct(), id_column, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+def text_hash(text: str = "text") -> Column:
+    """Tells apart the texts of documents that share an id."""
+    return F.xxhash64(text)
+
+
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` and text are in ``gone`` (``doc_id``, ``text_hash``); null ids stay."""
+    gone = gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_text")).distinct()
+    same = (docs["doc_id"] == F.col("_gone_id")) & (text_hash() == F.col("_gone_text"))
+    return docs.join(gone, same, "left_anti")
