@@ -15,7 +15,7 @@ from weft.llm.contamination import clean_documents
 from weft.llm.exact import distinct_texts
 from weft.llm.quality import accepted_documents
 from weft.llm.similar import one_of_each_class
-from weft.llm.tables import stored
+from weft.operators.groups import stored
 from weft.sources.files import read_table
 
 

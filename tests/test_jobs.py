@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.sqlcheck import compare, duck
-from weft.plans import catalog, estimates, feeds, history, monitoring, people, registry, search, synthetic, venues
+from weft.plans import catalog, duplicates, estimates, feeds, history, monitoring, people, registry, search, synthetic, venues
 
 JOBS = [
     (venues.tag_flat_venues, venues.TAGGED_FLAT_VENUES_SQL),
@@ -32,6 +32,7 @@ JOBS = [
     (venues.venue_neighbours, venues.VENUE_NEIGHBOURS_SQL),
     (history.venues_as_of, history.VENUES_AS_OF_SQL),
     (history.venue_changes, history.VENUE_CHANGES_SQL),
+    (duplicates.venue_duplicates, duplicates.VENUE_DUPLICATES_SQL),
     (registry.venue_registry, registry.VENUE_REGISTRY_SQL),
     (search.book_search, search.BOOK_SEARCH_SQL),
     (estimates.state_rate_rollup, estimates.STATE_RATE_ROLLUP_SQL),
