@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.logistic import fit_logistic
-from weft.llm.tables import attach_groups, stored, text_hash, without_rows
+from weft.llm.tables import text_hash, without_rows
+from weft.operators.groups import attach_groups, stored
 from weft.sources.files import read_table
 
 # Labelled documents the text model is fitted on, at most; they are picked by a hash of their id.

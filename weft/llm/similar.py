@@ -17,8 +17,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm.components import connected_components
-from weft.llm.tables import attach_groups, stored, text_hash, without_rows
+from weft.llm.tables import text_hash, without_rows
+from weft.operators.components import connected_components
+from weft.operators.groups import attach_groups, stored
 from weft.sources.files import read_table
 
 SHINGLE_WORDS = 5
