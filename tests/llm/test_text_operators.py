@@ -116,6 +116,8 @@ def test_held_out_toxicity(spark, data_dir):
     toxic, clean = ([r.score for r in rows if r.toxic == y] for y in (1, 0))
     auc = sum((a > b) + (a == b) / 2 for a in toxic for b in clean) / len(toxic) / len(clean)
     assert auc > 0.9 and sum(r.predicted for r in rows if not r.toxic) <= 0.02 * len(clean)
+    found = sum(r.predicted for r in rows if r.toxic)
+    assert found >= 0.85 * len(toxic) and found >= 0.9 * sum(r.predicted for r in rows)
 
 
 def test_clauses_weigh_more_than_words():
@@ -127,6 +129,27 @@ def test_clauses_weigh_more_than_words():
     assert grammar.evidence("I will kill you") > 0 == grammar.evidence("You kill time") == grammar.evidence(None)
 
 
+# Sentences made up for the test; each is to weigh as much as the plain insult, or less than it.
+@pytest.mark.parametrize(
+    ("plain", "same", "less"),
+    [
+        (
+            "He is a fool",
+            ["I am not at home, he is a fool", "He is a fool, not a thief", "Nobody came but he is a fool", "I never knew that he is a fool",
+             "She said hello, but he is a fool", 'She said "good day" and he is a fool'],
+            ["He is not a fool", "He isn't a fool", "She said he is a fool", '"He is a fool!" she said', "He wrote: he is a fool"],
+        ),
+        ("Du bist ein fool", ["Ich bin nicht da, du bist ein fool"], ["Du bist kein fool", "Er sagte, du bist ein fool"]),
+        ("I will kill you", ["He is not here, I will kill you"], ["I will never kill you", "She said I will kill you"]),
+    ],
+    ids=["insult", "German", "threat"],
+)
+def test_negation_and_reports_reach_their_phrase(plain, same, less):
+    weight = Grammar({"fool": 3.0}).evidence
+    assert {s: weight(s) for s in same} == dict.fromkeys(same, weight(plain))
+    assert all(0 < weight(s) < weight(plain) for s in less)
+
+
 # Made-up threats, and clauses of the same words without one.
 @pytest.mark.parametrize(
     ("threats", "harmless"),

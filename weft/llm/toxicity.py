@@ -1,8 +1,9 @@
-"""Toxicity: a weighted grammar over clauses, whose insults are learned from labelled documents.
+"""Toxicity: weighted transducers over sentences, whose insults are learned from labelled documents.
 
-Small transducers read a clause word by word. Insults carry learned weights; a threat needs someone who acts, an act
-and someone it is aimed at, who comes before the act in some languages. A target makes a clause count more; a negation or a report of what someone said makes it
-count less. The score of a text comes from its matched clauses, not from single words.
+Three transducers read a sentence and give each word a weight: less within the reach of a negation or of reported speech,
+more for an insult near the person it is aimed at. Two more read those weights and accept insults and threats; a threat is a
+path from someone who acts over an act to someone it is aimed at, who comes before the act in some languages. A text's score
+comes from the paths accepted in its sentences.
 """
 
 from __future__ import annotations
@@ -35,23 +36,94 @@ REMEMBERED_WORDS = 1_000_000
 # Documents scored at least this high are predicted to be toxic.
 TOXIC_FROM = 0.3
 
-# English, German, French and Spanish words of the grammar's other parts.
-TARGETS = frozenset("you your he she they him her them du dich dir ihr euch tu te toi vous vosotros usted ustedes".split())
-# Targets that are never the subject of a clause, so they may come before whoever acts.
+# English, German, French and Spanish words that the transducers tell apart. Contractions are cut at the apostrophe.
+TARGETS = frozenset(
+    "you your he she they him her them du dich dir ihr euch sie ihn ihnen tu te toi vous vosotros usted ustedes".split()
+)
+# Targets that are never the subject of a sentence, so they may come before whoever acts.
 OBJECTS = frozenset("dich dir euch te".split())
 # Some Spanish verbs name who acts by their form.
 ACTORS = frozenset("i we ich wir je nous yo nosotros voy vamos quiero queremos".split())
 OWN_THREATS = frozenset("mataré mataremos golpearé golpearemos".split())
 AIMED_THREATS = frozenset("matarte golpearte".split())
 # Acts whose target may come first; an English one has its target after it.
-TARGET_FIRST = OWN_THREATS | frozenset("töten verletzen schlagen tuer frapper matar golpear".split())
-THREATS = TARGET_FIRST | AIMED_THREATS | frozenset("kill hurt destroy beat burn stab shoot".split())
-NEGATIONS = frozenset("not never nobody nicht kein keine nie jamais nunca jamás".split())
-REPORTS = frozenset("said says wrote quoted called sagte schrieb écrit disait dijo escribió".split())
+TARGET_FIRST = frozenset(
+    "töten umbringen verletzen schlagen verprügeln erschießen erstechen tuer frapper blesser étrangler matar golpear apuñalar".split()
+)
+ACTS = frozenset("kill murder hurt destroy beat burn stab shoot strangle choke drown punch".split())
+THREATS = ACTS | TARGET_FIRST | OWN_THREATS | AIMED_THREATS
+NEGATIONS = frozenset(
+    "not no never nobody isn aren wasn weren doesn didn wouldn couldn nicht kein keine keinen nie niemals pas jamais nunca jamás".split()
+)
+REPORTS = frozenset("said says wrote writes quoted called sagte sagt schrieb écrit disait dit dijo dice escribió".split())
+# Words and marks at which a phrase ends.
+BREAKS = frozenset("but because although aber sondern weil mais parce pero sino porque".split()) | {","}
+QUOTES = frozenset('"“”„«»')
 TARGETED, NEGATED, REPORTED, THREAT = 1.25, 0.5, 0.6, 4.0
+# Words that a negation or a target reaches, and those between a closing quotation mark and who said it.
+REACH = 3
+
+# Who threatens whom: from each state, the kinds of word that lead on. Any other word changes nothing.
+THREAT_PATHS = {
+    "start": {"object": "target first", "actor": "acting", "own threat": "acted"},
+    "target first": {"actor": "aimed", "own threat": "threat"},
+    "acting": {"target": "aimed", "object": "aimed", "act": "acted", "late act": "acted", "own threat": "acted", "aimed threat": "threat"},
+    "aimed": {"act": "acted", "late act": "threat", "own threat": "threat", "aimed threat": "threat"},
+    "acted": {"target": "threat", "object": "threat"},
+}
+_KINDS = {
+    word: kind
+    for kind, words in (
+        ("target", TARGETS - OBJECTS),
+        ("object", OBJECTS),
+        ("actor", ACTORS),
+        ("act", ACTS),
+        ("late act", TARGET_FIRST),
+        ("own threat", OWN_THREATS),
+        ("aimed threat", AIMED_THREATS),
+    )
+    for word in words
+}
 
 _WORD = regex.compile(r"[^\W\d_]+")
-_CLAUSE = regex.compile(r"[.!?;:\n]+")
+_TOKEN = regex.compile(r'[^\W\d_]+|[,"“”„«»]')
+# A sentence goes on after a mark inside quotation marks.
+_SENTENCE = regex.compile(r'[.!?;]+(?![.!?;"”“»])|\n+')
+
+
+def within_reach(tokens: list[str], openers: frozenset[str]) -> list[bool]:
+    """Whether each word is one of the ``REACH`` words after an opener, with no break or quotation mark between."""
+    left, found = 0, []
+    for token in tokens:
+        found.append(left > 0)
+        left = REACH if token in openers else 0 if token in BREAKS or token in QUOTES else max(0, left - 1)
+    return found
+
+
+def reported(tokens: list[str]) -> list[bool]:
+    """Whether someone is reported to have said each word.
+
+    A report reaches the words after it, up to a closing quotation mark or a ``but``, and a quotation that ends just before it.
+    """
+    found, state = [], "own"
+    for token in tokens:
+        found.append(state != "own")
+        if token in REPORTS:
+            state = "told"
+        elif token in QUOTES:
+            state = {"told": "quoted", "quoted": "own", "own": "own"}[state]
+        elif state == "told" and token in BREAKS and token != ",":
+            state = "own"
+    left, inside = 0, False
+    for i in range(len(tokens) - 1, -1, -1):
+        if tokens[i] in QUOTES:
+            inside, left = not inside and left > 0, 0
+        elif tokens[i] in REPORTS:
+            left = REACH + 1
+        elif not inside and tokens[i] != ",":
+            left = max(0, left - 1)
+        found[i] |= inside
+    return found
 
 
 class Grammar:
@@ -71,32 +143,39 @@ class Grammar:
             self.known[word] = weight
         return weight
 
-    def clause(self, words: list[str]) -> float:
-        """Weight of a clause: zero unless it holds an insult or a whole threat."""
-        insult, factor = 0.0, 1.0
-        targeted = negated = reported = False
-        acting = aimed = acted = threat = False
-        for word in words:
-            insult = max(insult, self.insult(word))
-            targeted |= word in TARGETS
-            negated |= word in NEGATIONS
-            reported |= word in REPORTS
-            acting |= word in ACTORS or word in OWN_THREATS
-            aimed |= word in OBJECTS or acting and word in TARGETS
-            acted |= acting and word in THREATS
-            threat |= acted and (word in TARGETS or word in AIMED_THREATS or aimed and word in TARGET_FIRST)
-        weight = insult + THREAT * threat
-        for found, by in ((targeted, TARGETED), (negated, NEGATED), (reported, REPORTED)):
-            factor *= by if found else 1.0
-        return weight * factor
+    def sentence(self, tokens: list[str]) -> float:
+        """Weight of the heaviest insult and the heaviest threat accepted; zero without either."""
+        insults = [(i, weight) for i, token in enumerate(tokens) if (weight := self.insult(token))]
+        if not insults and THREATS.isdisjoint(tokens):
+            return 0.0
+        weights = [
+            (NEGATED if denied else 1.0) * (REPORTED if told else 1.0)
+            for denied, told in zip(within_reach(tokens, NEGATIONS), reported(tokens))
+        ]
+        heaviest = 0.0
+        if insults:
+            after, before = within_reach(tokens, TARGETS), within_reach(tokens[::-1], TARGETS)[::-1]
+            heaviest = max(weight * weights[i] * (TARGETED if after[i] or before[i] else 1.0) for i, weight in insults)
+        return heaviest + THREAT * self.threat(tokens, weights)
+
+    def threat(self, tokens: list[str], weights: list[float]) -> float:
+        """Weight of the heaviest threat, which is that of its act; zero without one."""
+        state, own, heaviest = "start", 1.0, 0.0
+        for token, weight in zip(tokens, weights):
+            following = THREAT_PATHS[state].get(_KINDS.get(token, ""))
+            if following:
+                state, own = following, weight if token in THREATS else own
+            if state == "threat":
+                state, heaviest = "start", max(heaviest, own)
+        return heaviest
 
     def evidence(self, text: str | None) -> float:
-        """Weights of all matched clauses, on a scale that grows ever slower."""
+        """Weights of all sentences, on a scale that grows ever slower."""
         text = (text or "").lower()
         words = set(_WORD.findall(text))
         if not any(map(self.insult, words)) and words.isdisjoint(THREATS):
             return 0.0
-        return math.log1p(sum(self.clause(_WORD.findall(c)) for c in _CLAUSE.split(text)))
+        return math.log1p(sum(self.sentence(_TOKEN.findall(s)) for s in _SENTENCE.split(text)))
 
     def score(self, text: str | None) -> float:
         odds = self.slope * self.evidence(text) + self.intercept
@@ -173,7 +252,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` of every document: how likely it is to be labelled toxic, from its text alone.
 
-    Null and empty texts match no clause and get the base score. Without labels there are no insults, and every
+    Null and empty texts hold no insult or threat and get the base score. Without labels there are no insults, and every
     text gets the score 0.5 unless it holds a threat. Repeated rows are scored alike.
     """
     grammar = learn_grammar(docs, labels)
