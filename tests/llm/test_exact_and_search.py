@@ -126,6 +126,27 @@ def test_repeated_lines(spark):
     assert found[3].text == rows[2][1]
 
 
+def test_every_repeated_unit_can_be_removed(spark):
+    rng = np.random.default_rng(8)
+    sentences = [f"{sentence(rng, n)}." for n in (1, 1, 2, 3, 6, 9)]
+    texts = ["".join(rng.choice(sentences) + rng.choice([" ", "  ", "\n"]) for _ in range(rng.integers(1, 6))) for _ in range(40)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        expected[i] = []
+        for unit in re.split(r"(?<=\.)\s+", text.strip()):
+            expected[i] += [] if unit in seen else unit.split()
+            seen.add(unit)
+    found = without_repeated_passages(documents(spark, enumerate(texts)), 1, 1, 1).collect()
+    assert {r.doc_id: r.text.split() for r in found} == expected
+
+
+def test_texts_that_share_an_id_keep_their_own(spark):
+    line, other = "All of this was said before.", "But nobody has ever said this one."
+    rows = [(1, f"one\n{line}"), (2, f"{line}\ntwo"), (2, other), (2, other), (3, f"{other}\nthree")]
+    found = sorted((r.doc_id, r.text) for r in without_repeated_passages(documents(spark, rows)).collect())
+    assert found == sorted([rows[0], (2, "\ntwo"), (2, other), (2, other), (3, "\nthree")])
+
+
 def test_passages_inside_paragraphs(spark):
     rng = np.random.default_rng(6)
     passage = " ".join(f"{sentence(rng, n)}." for n in (20, 2, 25))
