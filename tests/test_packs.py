@@ -34,3 +34,10 @@ def _follow(spark, scratch, start, read):
 def test_hourly_totals_of_packs(spark, scratch):
     found = _follow(spark, scratch, total_by_hour, read_hourly_totals)
     assert found == [(dt.datetime(1970, 1, 5, 4), 1, 2, 1, 1), (dt.datetime(1970, 1, 5, 5), 1, 2, 1, 1)]
+
+
+def test_ingest_of_packs_takes_each_file_once(spark, scratch):
+    for pack in PACKS:
+        _deliver(spark, f"{scratch}/feed", pack)
+        ingest_lines(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/ckpt", packed=True)
+    assert _rows(read_sink(spark, f"{scratch}/sink")) == sorted(LINES)
