@@ -41,3 +41,15 @@ def test_ingest_of_packs_takes_each_file_once(spark, scratch):
         _deliver(spark, f"{scratch}/feed", pack)
         ingest_lines(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/ckpt", packed=True)
     assert _rows(read_sink(spark, f"{scratch}/sink")) == sorted(LINES)
+
+
+def test_packs_left_by_a_stopped_ingest_are_taken_by_the_next(spark, scratch):
+    for pack in PACKS:
+        _deliver(spark, f"{scratch}/feed", pack)
+    stream = read_line_stream(spark, f"{scratch}/feed", max_files_per_trigger=1, packed=True)
+    query = append_to_files(stream, f"{scratch}/sink", f"{scratch}/ckpt")
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(0.1)
+    run_bounded(query, 0.001)
+    ingest_lines(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/ckpt", packed=True)
+    assert _rows(read_sink(spark, f"{scratch}/sink")) == sorted(LINES)
