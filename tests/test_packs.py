@@ -53,3 +53,8 @@ def test_packs_left_by_a_stopped_ingest_are_taken_by_the_next(spark, scratch):
     run_bounded(query, 0.001)
     ingest_lines(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/ckpt", packed=True)
     assert _rows(read_sink(spark, f"{scratch}/sink")) == sorted(LINES)
+
+
+def test_bursts_of_packs(spark, scratch):
+    first, second = dt.datetime(1970, 1, 5, 4), dt.datetime(1970, 1, 5, 5)
+    assert _follow(spark, scratch, follow_bursts, read_bursts) == [("fields", first, second, 2, 2), ("good", first, second, 2, 2)]
