@@ -58,3 +58,15 @@ def test_packs_left_by_a_stopped_ingest_are_taken_by_the_next(spark, scratch):
 def test_bursts_of_packs(spark, scratch):
     first, second = dt.datetime(1970, 1, 5, 4), dt.datetime(1970, 1, 5, 5)
     assert _follow(spark, scratch, follow_bursts, read_bursts) == [("fields", first, second, 2, 2), ("good", first, second, 2, 2)]
+
+
+def _parse(spark, scratch):
+    for pack in PACKS:
+        _deliver(spark, f"{scratch}/feed", pack)
+        parse_contacts_once(spark, f"{scratch}/feed", f"{scratch}/parsed", f"{scratch}/ckpt", packed=True)
+    return f"{scratch}/parsed"
+
+
+def test_contacts_of_packs(spark, scratch):
+    good = _rows(read_good_contacts(spark, _parse(spark, scratch)))
+    assert good == [(FIRST, 1, "Ann", "", "Lee", 30, "000-00-0001"), (SECOND, 1, "Bo", "", "Lee", 31, "000-00-0001")]
