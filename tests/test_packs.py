@@ -70,3 +70,10 @@ def _parse(spark, scratch):
 def test_contacts_of_packs(spark, scratch):
     good = _rows(read_good_contacts(spark, _parse(spark, scratch)))
     assert good == [(FIRST, 1, "Ann", "", "Lee", 30, "000-00-0001"), (SECOND, 1, "Bo", "", "Lee", 31, "000-00-0001")]
+
+
+def test_bounded_ingest_of_packs(spark, scratch):
+    for pack in PACKS:
+        _deliver(spark, f"{scratch}/feed", pack)
+    assert ingest_lines(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/ckpt", drain_timeout=120, packed=True)
+    assert _rows(read_sink(spark, f"{scratch}/sink")) == sorted(LINES) and not spark.streams.active
