@@ -77,3 +77,8 @@ def test_bounded_ingest_of_packs(spark, scratch):
         _deliver(spark, f"{scratch}/feed", pack)
     assert ingest_lines(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/ckpt", drain_timeout=120, packed=True)
     assert _rows(read_sink(spark, f"{scratch}/sink")) == sorted(LINES) and not spark.streams.active
+
+
+def test_broken_lines_of_packs(spark, scratch):
+    bad = _rows(read_quarantined(spark, _parse(spark, scratch)))
+    assert bad == [(FIRST, 2, "", "blank line"), (SECOND, 2, "short", "expected 5 fields, got 1")]
