@@ -82,3 +82,15 @@ def test_bounded_ingest_of_packs(spark, scratch):
 def test_broken_lines_of_packs(spark, scratch):
     bad = _rows(read_quarantined(spark, _parse(spark, scratch)))
     assert bad == [(FIRST, 2, "", "blank line"), (SECOND, 2, "short", "expected 5 fields, got 1")]
+
+
+def test_running_stream_takes_packs_as_they_come(spark, scratch):
+    _deliver(spark, f"{scratch}/feed", PACKS[0])
+    query = append_to_files(read_line_stream(spark, f"{scratch}/feed", packed=True), f"{scratch}/sink", f"{scratch}/ckpt")
+    try:
+        query.processAllAvailable()
+        _deliver(spark, f"{scratch}/feed", PACKS[1])
+        query.processAllAvailable()
+    finally:
+        run_bounded(query, 0.001)
+    assert _rows(read_sink(spark, f"{scratch}/sink")) == sorted(LINES)
