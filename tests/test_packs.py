@@ -94,3 +94,7 @@ def test_running_stream_takes_packs_as_they_come(spark, scratch):
     finally:
         run_bounded(query, 0.001)
     assert _rows(read_sink(spark, f"{scratch}/sink")) == sorted(LINES)
+
+
+def test_repeats_in_packs(spark, scratch):
+    assert _follow(spark, scratch, follow_repeats, read_repeats) == [(SECOND, 1, "000-00-0001", FIRST, 1, HOUR)]
