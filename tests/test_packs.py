@@ -6,7 +6,7 @@ import datetime as dt
 
 from weft.streaming.contacts import parse_contacts_once, read_good_contacts, read_hourly_totals, read_quarantined, total_by_hour
 from weft.streaming.lines import append_to_files, drain, ingest_lines, read_line_stream, read_sink, run_bounded
-from weft.streaming.packs import write_packs
+from weft.streaming.packs import FILES_PER_PACK, write_packs
 from weft.streaming.timeline import HOUR, follow_bursts, follow_repeats, read_bursts, read_repeats
 
 # Made-up contacts. The first file comes again in the second pack.
@@ -98,3 +98,10 @@ def test_running_stream_takes_packs_as_they_come(spark, scratch):
 
 def test_repeats_in_packs(spark, scratch):
     assert _follow(spark, scratch, follow_repeats, read_repeats) == [(SECOND, 1, "000-00-0001", FIRST, 1, HOUR)]
+
+
+def test_a_large_partition_becomes_several_packs(spark, scratch):
+    files = spark.range(FILES_PER_PACK + 1).coalesce(1).selectExpr("CAST(id AS STRING) AS file_name", "CAST('x' AS BINARY) AS content")
+    write_packs(files, f"{scratch}/feed")
+    packs = spark.read.parquet(f"{scratch}/feed").groupBy("_metadata.file_name").count().select("count")
+    assert _rows(packs) == [(1,), (FILES_PER_PACK,)]
