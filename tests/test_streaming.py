@@ -9,7 +9,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from weft.streaming.contacts import parse_contacts_once, read_good_contacts, read_hourly_totals, read_quarantined, total_by_hour
+from weft.streaming.contacts import parse_contacts, parse_contacts_once, read_good_contacts, read_hourly_totals, read_quarantined, total_by_hour
 from weft.streaming.lines import append_to_files, drain, ingest_lines, read_line_stream, read_sink, run_bounded
 from weft.streaming.synthetic import produce_batches, produce_continuously, read_records
 from weft.streaming.timeline import BURSTS, HOUR, follow_bursts, follow_repeats, merge_bursts, read_bursts, read_repeats
@@ -233,3 +233,9 @@ def test_repeats_do_not_depend_on_arrival_or_restarts(spark, scratch):
     }
     for waves in _orders():
         assert _follow(spark, scratch, follow_repeats, read_repeats, waves) == expected
+
+
+def test_contacts_are_parsed_without_lambdas(spark, capsys):
+    """Spark does not compile functions over arrays, which doubled the time of a line."""
+    parse_contacts(spark.createDataFrame([("a.txt", 1, "x")], "file_name string, line_no int, value string")).explain()
+    assert "lambda" not in capsys.readouterr().out
