@@ -10,7 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from weft.streaming.contacts import parse_contacts, parse_contacts_once, read_good_contacts, read_hourly_totals, read_quarantined, total_by_hour
-from weft.streaming.lines import append_to_files, drain, ingest_lines, read_line_stream, read_sink, run_bounded
+from weft.streaming.lines import append_to_files, drain, file_lines, ingest_lines, read_line_stream, read_sink, run_bounded
 from weft.streaming.synthetic import produce_batches, produce_continuously, read_records
 from weft.streaming.timeline import BURSTS, HOUR, follow_bursts, follow_repeats, merge_bursts, read_bursts, read_repeats
 from weft.synth.records import Generator, RecordSpec
@@ -239,3 +239,11 @@ def test_contacts_are_parsed_without_lambdas(spark, capsys):
     """Spark does not compile functions over arrays, which doubled the time of a line."""
     parse_contacts(spark.createDataFrame([("a.txt", 1, "x")], "file_name string, line_no int, value string")).explain()
     assert "lambda" not in capsys.readouterr().out
+
+
+def test_files_are_split_at_every_kind_of_line_break(spark, capsys):
+    texts = {"": [], "\n": [""], "a\r\nb\rc\n\nd\r": ["a", "b", "c", "", "d"], "\n\r": ["", ""], "\r\r\n\n": ["", "", ""], "z": ["z"]}
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", file_lines(F.col("text")).alias("lines"))
+    assert {row.text: row.lines for row in found.collect()} == texts
+    found.explain()
+    assert "lambda" not in capsys.readouterr().out
