@@ -9,7 +9,15 @@ import time
 
 from pyspark.sql import functions as F
 
-from weft.streaming.contacts import parse_contacts, parse_contacts_once, read_good_contacts, read_hourly_totals, read_quarantined, total_by_hour
+from weft.streaming.contacts import (
+    parse_contact_stream,
+    parse_contacts,
+    parse_contacts_once,
+    read_good_contacts,
+    read_hourly_totals,
+    read_quarantined,
+    total_by_hour,
+)
 from weft.streaming.lines import append_to_files, drain, file_lines, ingest_lines, read_line_stream, read_sink, run_bounded
 from weft.streaming.synthetic import produce_batches, produce_continuously, read_records
 from weft.streaming.timeline import BURSTS, HOUR, follow_bursts, follow_repeats, merge_bursts, read_bursts, read_repeats
@@ -247,3 +255,12 @@ def test_files_are_split_at_every_kind_of_line_break(spark, capsys):
     assert {row.text: row.lines for row in found.collect()} == texts
     found.explain()
     assert "lambda" not in capsys.readouterr().out
+
+
+def test_lines_are_not_sorted_by_outcome(spark, scratch, monkeypatch):
+    """A task writes both outcomes side by side, so the stream needs two open files for each task."""
+    streams = []
+    monkeypatch.setattr("weft.streaming.contacts.append_to_files", lambda stream, *_, **__: streams.append(stream))
+    os.makedirs(f"{scratch}/feed")
+    parse_contact_stream(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt")
+    assert streams[0].sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "2"
