@@ -10,6 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from weft.streaming.contacts import (
+    good_contacts,
     parse_contact_stream,
     parse_contacts,
     parse_contacts_once,
@@ -257,6 +258,14 @@ def test_files_are_split_at_every_kind_of_line_break(spark, capsys):
     assert "lambda" not in capsys.readouterr().out
 
 
+def test_parsed_contacts_split_each_line_once(spark):
+    # A made-up contact. The filter on good lines must not repeat the split for each rule.
+    lines = spark.createDataFrame([("a.txt", 1, "Ann,,Lee,30,000-00-0001")], "file_name string, line_no int, value string")
+    good = good_contacts(parse_contacts(lines.localCheckpoint()))
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [tuple(r) for r in good.collect()] == [("a.txt", 1, "Ann", "", "Lee", 30, "000-00-0001")]
+
+
 def test_lines_are_not_sorted_by_outcome(spark, scratch, monkeypatch):
     """A task writes both outcomes side by side, so the stream needs two open files for each task."""
     streams = []
